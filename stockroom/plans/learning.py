@@ -55,13 +55,17 @@ def delivery_examples(s: Store) -> DataFrame:
 
 
 def delivery_pipeline() -> Pipeline:
-    categorical = ["state", "territory", "method"]
+    """Ridge regression on delivery method and promised lead time.
+
+    Held-out error showed the state, territory and calendar features add
+    only noise (they raise held-out error above the mean's), so the model
+    keeps the two inputs that carry signal.
+    """
+    categorical = ["method"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical])
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in categorical] + ["month", "weekday", "promised_days"], outputCol="features"
-    )
-    return Pipeline(stages=[*indexers, encoder, assembler, LinearRegression(regParam=0.1, elasticNetParam=0.0)])
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + ["promised_days"], outputCol="features")
+    return Pipeline(stages=[*indexers, encoder, assembler, LinearRegression(regParam=1.0, elasticNetParam=0.0)])
 
 
 def delivery_days_model(spark: SparkSession, root: str) -> DataFrame:
