@@ -7,8 +7,10 @@ Only a local session without that setting gets a folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +26,12 @@ RECOMMENDED_CONF = {
 
 
 def local_session(cores: int = 8, app: str = "stockroom", extra: dict | None = None) -> SparkSession:
-    """A local session for trials and tests (no web UI)."""
+    """A local session for trials and tests (no web UI).
+
+    Python workers find the library by PYTHONPATH even where it isn't installed.
+    """
+    paths = [str(Path(__file__).resolve().parents[1]), os.environ.get("PYTHONPATH", "")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
