@@ -38,7 +38,7 @@ STEP = 20_000
 RATE = 0.3
 # Words whose counts every task holds.
 FREQUENT = 50_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 
 class _Forms(dict):

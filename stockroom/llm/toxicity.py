@@ -33,7 +33,7 @@ REJECT_AT = 0.3
 # Weight of the overall share of toxic examples among the votes.
 PRIOR_WEIGHT = 0.5
 # Words remembered by one Python worker.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 PUNCTUATION = b".,;:!?\"'()[]{}<>*_-#%"
 BEGINNINGS = (4, 5, 6)

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 # Words remembered by one Python worker.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 
 class WordHashes(dict):
