@@ -63,5 +63,4 @@ def int_mean(values: Column) -> Column:
 
     ``div`` truncates toward zero, so -1.5 gives -1 (``floor`` would give -2).
     """
-    quotient = F.sum(values).cast("decimal(38,0)") / F.count(values)
-    return F.when(F.count(values) > 0, quotient.cast("int"))
+    return F.call_function("div", F.sum(values), F.count(values)).cast("int")

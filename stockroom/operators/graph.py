@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockroom.session import checkpoint_root
 
 
-def resolve_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_roots(parents: DataFrame) -> DataFrame:
     """Follow ``parent`` pointers from every node to its root.
 
     ``parents`` has columns ``node`` and ``parent`` (NULL for a root); each
@@ -35,8 +35,7 @@ def resolve_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = state.join(is_root, "anc").checkpoint()
 
     pending = state.where(~F.col("final")).count()
-    rounds = 0
-    while pending and rounds < max_rounds:
+    while pending:
         hop = state.select(
             F.col("node").alias("anc"),
             F.col("anc").alias("next_anc"),
@@ -50,7 +49,6 @@ def resolve_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("next_final").alias("final"),
         )
         state = state.where(F.col("final")).unionByName(moved).checkpoint()
-        rounds += 1
         still = state.where(~F.col("final")).count()
         if still == pending:
             break

@@ -58,15 +58,24 @@ def line_problems(lines: DataFrame, orders: DataFrame, items: DataFrame) -> Data
 
 
 def ingest_order_lines_into(spark: SparkSession, root: str, target: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
-    """Upsert newest line versions into ``target``; failing lines go to ``quarantine``."""
+    """Upsert newest line versions into ``target``; failing lines go to ``quarantine``.
+
+    The newest version of every line is remembered, also of failing ones, and
+    both results are taken from those, so the order of arrival does not matter.
+    """
     raw = Catalog(spark, root)
-    table = VersionedTable(spark, target, schemas.ORDER_LINES)
-    candidates = latest_version(
-        table.read().unionByName(raw.order_lines.select(*schemas.ORDER_LINES.names)),
-        "order_line_id",
-        "last_edited_when",
+    return publish_lines(spark, raw.order_lines, raw.sales_orders, raw.stock_items, target, quarantine)
+
+
+def publish_lines(
+    spark: SparkSession, batch: DataFrame, orders: DataFrame, items: DataFrame, target: str, quarantine: str
+) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch of line versions and publish the curated and the quarantined lines."""
+    newest = upsert(
+        VersionedTable(spark, f"{target}/newest", schemas.ORDER_LINES), batch, "order_line_id", "last_edited_when"
     )
-    checked = line_problems(candidates, raw.sales_orders, raw.stock_items).checkpoint()
+    table = VersionedTable(spark, target, schemas.ORDER_LINES)
+    checked = line_problems(newest, orders, items).checkpoint()
     table.commit(checked.where(F.size("reasons") == 0).select(*schemas.ORDER_LINES.names))
     failed = checked.select("order_line_id", "order_id", "stock_item_id", F.explode("reasons").alias("reason"))
     return table.read(), overwrite_table(failed, quarantine)

@@ -23,6 +23,9 @@ DOCUMENTS = T.StructType(
     ]
 )
 
+# Timestamps keep their microseconds.
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
 
 def invoice_objects(s: Store) -> DataFrame:
     """Invoices having lines, with ``doc``: the invoice struct holding ``il``."""
@@ -39,7 +42,7 @@ def invoice_objects(s: Store) -> DataFrame:
 def invoice_documents(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document per invoice with its lines nested under ``il``."""
     objects = invoice_objects(Store.load(spark, root))
-    return objects.select("invoice_id", "invoice_date", F.to_json("doc").alias("document"))
+    return objects.select("invoice_id", "invoice_date", F.to_json("doc", EXACT_TIMES).alias("document"))
 
 
 def export_invoice_documents(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -66,7 +69,7 @@ def daily_documents(spark: SparkSession, root: str, customer_id: int) -> DataFra
     s = Store.load(spark, root)
     dates = s.invoices.where(F.col("customer_id") == customer_id).select("invoice_date").distinct()
     objects = invoice_objects(s).join(dates, "invoice_date", "left_semi")
-    return objects.groupBy("invoice_date").agg(F.to_json(F.collect_list("doc")).alias("table_value"))
+    return objects.groupBy("invoice_date").agg(F.to_json(F.collect_list("doc"), EXACT_TIMES).alias("table_value"))
 
 
 def append_daily_invoice_documents(

@@ -107,7 +107,7 @@ def customer_features(s: Store, as_of: dt.date) -> DataFrame:
         F.datediff(cut, "first_order").cast("double").alias("tenure_days"),
         F.col("orders").cast("double").alias("orders"),
         F.col("lines").cast("double").alias("lines"),
-        F.log1p(F.col("net").cast("double")).alias("log_net"),
+        (F.signum("net") * F.log1p(F.abs(F.col("net").cast("double")))).alias("log_net"),
     )
 
 

@@ -52,11 +52,11 @@ class Store:
 
     @cached_property
     def invoices(self) -> DataFrame:
-        return self.raw.invoices.distinct()
+        return self.raw.invoices.dropDuplicates(["invoice_id"])
 
     @cached_property
     def invoice_lines(self) -> DataFrame:
-        return self.raw.invoice_lines.distinct()
+        return self.raw.invoice_lines.dropDuplicates(["invoice_line_id"])
 
     # Dimensions --------------------------------------------------------
     @cached_property

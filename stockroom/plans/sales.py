@@ -281,7 +281,7 @@ def off_list_price_lines(spark: SparkSession, root: str) -> DataFrame:
             .cast("long")
             .alias("off_price_lines"),
             (
-                F.sum(F.col("n") * (F.col("unit_price").cast("double") / F.col("list_price").cast("double")))
+                F.sum(F.col("n") * F.try_divide(F.col("unit_price").cast("double"), F.col("list_price").cast("double")))
                 / F.sum("n")
             ).alias("avg_ratio"),
         )

@@ -1,15 +1,15 @@
 """Tables kept as numbered versions, for upserts on plain Parquet.
 
 Spark will not overwrite a table it is reading, and an overwrite in place
-is not crash-safe.  A versioned table instead stores each state in its own
-``version=N`` partition: a merge reads the current version and publishes
-the next one with a single write job, which becomes visible only when the
-job commits.  A reader takes the highest committed version.
+is not crash-safe.  Here each state is written to a folder of its own, and
+one row in a small log then names that folder as the next version.  A write
+that stops half-way is never named, so readers never see it, and a version
+without rows is a version like any other.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,35 +17,34 @@ from pyspark.sql import types as T
 
 from stockroom.sinks.tables import table_exists
 
-_VERSION = re.compile(r"/version=(\d+)/")
-
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._stored = T.StructType(schema.fields + [T.StructField("version", T.LongType(), True)])
+        self._log = f"{path}/versions"
+
+    def _folder(self, version: int) -> str:
+        return self.spark.read.parquet(self._log).where(F.col("version") == version).first()["folder"]
 
     def current_version(self) -> int:
-        if not table_exists(self.spark, self.path):
+        """Number of the newest version; 0 before the first."""
+        if not table_exists(self.spark, self._log):
             return 0
-        files = self.spark.read.schema(self._stored).parquet(self.path).inputFiles()
-        found = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
-        return max(found, default=0)
+        return self.spark.read.parquet(self._log).agg(F.max("version")).first()[0] or 0
 
     def read(self, version: int | None = None) -> DataFrame:
         version = self.current_version() if version is None else version
         if version == 0:
             return self.spark.createDataFrame([], self.schema)
-        stored = self.spark.read.schema(self._stored).parquet(self.path)
-        return stored.where(F.col("version") == version).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{self._folder(version)}")
 
     def commit(self, df: DataFrame) -> int:
         """Publish ``df`` as the next version and return its number."""
-        version = self.current_version() + 1
+        version, folder = self.current_version() + 1, f"state-{uuid.uuid4().hex}"
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        rows.withColumn("version", F.lit(version).cast("long")).write.mode("append").partitionBy(
-            "version"
-        ).parquet(self.path)
+        rows.write.parquet(f"{self.path}/{folder}")
+        entry = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"))
+        entry.coalesce(1).write.mode("append").parquet(self._log)
         return version

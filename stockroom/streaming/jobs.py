@@ -84,9 +84,13 @@ def run_daily_order_totals(spark: SparkSession, root: str, work: str) -> DataFra
     ).select("order_id", "order_date")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        previous = lines_table.read()
-        lines_table.commit(latest_version(previous.unionByName(batch), "order_line_id", "last_edited_when"))
-        current = lines_table.read()
+        # Both tables get one version per batch.  If lines are one ahead, an earlier try
+        # stopped between the two commits and has already merged this batch.
+        done = totals_table.current_version()
+        previous = lines_table.read(done)
+        if lines_table.current_version() == done:
+            lines_table.commit(latest_version(previous.unionByName(batch), "order_line_id", "last_edited_when"))
+        current = lines_table.read(done + 1)
         # Dates of both the replaced and the new versions of the batch's lines.
         ids = batch.select("order_line_id").distinct()
         touched = ids.join(previous, "order_line_id").select("order_id").unionByName(

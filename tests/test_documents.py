@@ -23,7 +23,7 @@ def test_invoice_documents_hold_every_line(spark, sf001):
     docs = invoicing.invoice_documents(spark, sf001)
     lines = docs.select("invoice_id", F.size(F.from_json(F.get_json_object("document", "$.il"), "array<string>")).alias("n"))
     expected = Store.load(spark, sf001).invoice_lines.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("n"))
-    assert lines.exceptAll(expected).count() == 0 and expected.exceptAll(lines).count() == 0
+    assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_split_documents_match_array_lengths(spark, sf001):
