@@ -108,22 +108,30 @@ def _classes(pairs: np.ndarray) -> np.ndarray:
     return nearest
 
 
-def _features(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each token: last word, the one before, both. A text starts with ends."""
+class _Logs(dict):
+    """Score of each frequent word; other words have -1."""
+
+    def __missing__(self, word: bytes) -> float:
+        return -1.0
+
+
+def _features(codes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Buckets of each token's features: last word, the one before, both. A text starts with ends."""
     end = _Forms()[END]
     last = np.concatenate([[end], codes[:-1]])
     last[starts] = end
     before = np.concatenate([[end], last[:-1]])
     before[starts] = end
-    mix = lambda x: ((x * 0x9E3779B1) >> 15) % BUCKETS
-    return np.stack([mix(last), BUCKETS + mix(before), 2 * BUCKETS + mix(last * 31 + before)])
+    mix = lambda x: (((x * 0x9E3779B1) >> 15) % BUCKETS).astype(np.uint16)
+    return [mix(last), mix(before), mix(last * 31 + before)]
 
 
-def _chances(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    sums = weights[features[0]] + weights[features[1]] + weights[features[2]] + bias
-    sums -= sums.max(1, keepdims=True)
-    np.exp(sums, out=sums)
-    return sums / sums.sum(1, keepdims=True)
+def _sums(weights: np.ndarray, bias: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
+    """Weight of each class for each token."""
+    sums = np.take(weights[0], features[0], axis=0)
+    for kind in (1, 2):
+        sums += np.take(weights[kind], features[kind], axis=0)
+    return np.clip(sums + bias, -60, 60, out=sums)
 
 
 def _steps(batches: Iterator[pa.Array], forms: _Forms) -> Iterator[tuple[list[list[bytes]], np.ndarray, np.ndarray]]:
@@ -150,17 +158,22 @@ def _trainer(weights, classes: np.ndarray, bias: np.ndarray):
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = weights.value
-        own, squares = start.copy(), np.full(len(start), 1e-3, dtype=np.float32)
+        own, squares = start.copy(), np.full(start.shape[:2], 1e-3, dtype=np.float32)
         for _, codes, starts in _steps((batch["text"] for batch in batches), _Forms()):
             features = _features(codes, starts)
-            error = -_chances(own, bias, features)
+            error = np.exp(_sums(own, bias, features))
+            error /= -error.sum(1, keepdims=True)
             error[np.arange(len(codes)), classes[codes % FORMS]] += 1
-            for rows in features:
+            for kind, rows in enumerate(features):
                 order = np.argsort(rows, kind="stable")
-                row, first = np.unique(rows[order], return_index=True)
-                slope = np.add.reduceat(error[order], first) / np.sqrt(np.diff(np.append(first, len(rows))))[:, None]
-                squares[row] += (slope**2).mean(1)
-                own[row] += RATE * slope / np.sqrt(squares[row])[:, None]
+                row = rows[order]
+                first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
+                row = row[first]
+                times = np.diff(np.append(first, len(rows))).astype(np.float32)
+                slope = np.add.reduceat(np.take(error, order, axis=0), first) / np.sqrt(times)[:, None]
+                squares[kind, row] += (slope**2).mean(1)
+                own[kind, row] += RATE * slope / np.sqrt(squares[kind, row])[:, None]
+        own, start = own.reshape(-1, CLASSES), start.reshape(-1, CLASSES)
         row = np.flatnonzero((own != start).any(1))
         change = own[row] - start[row]
         yield pa.RecordBatch.from_pydict({"row": row, **{f"w{k}": change[:, k].astype(np.float64) for k in range(CLASSES)}})
@@ -191,14 +204,14 @@ class LanguageModel:
         # Each class keeps one share for words it has not seen.
         self.class_size = class_tokens + in_class(form_words) + 1
         self.bias = np.log((class_tokens + 1) / (class_tokens + 1).sum()).astype(np.float32)
-        self.weights = np.zeros((3 * BUCKETS, CLASSES), dtype=np.float32)
+        self.weights = np.zeros((3, BUCKETS, CLASSES), dtype=np.float32)
         turn = F.pmod(F.xxhash64("text"), F.lit(ROUNDS))
         for number in range(ROUNDS):
             train = _trainer(spark.sparkContext.broadcast(self.weights), self.classes, self.bias)
             kinds = ", ".join(["row long", *(f"w{k} double" for k in range(CLASSES))])
             changes = texts.where(turn == number).mapInArrow(train, kinds).groupBy("row")
             mean = changes.agg(*(F.avg(f"w{k}").alias(f"w{k}") for k in range(CLASSES))).toPandas().to_numpy()
-            self.weights[mean[:, 0].astype(np.int64)] += mean[:, 1:].astype(np.float32)
+            self.weights.reshape(-1, CLASSES)[mean[:, 0].astype(np.int64)] += mean[:, 1:].astype(np.float32)
 
     def _scorer(self, spark: SparkSession):
         often = self.counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").collect()
@@ -209,17 +222,20 @@ class LanguageModel:
         @F.arrow_udf("struct<n_tokens:bigint,n_frequent:bigint,frequent:double,classes:double,rest:map<binary,bigint>>")
         def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             counts, weights, bias, classes, size = model.value
-            logs, forms = {word: float(np.log10(n + 1)) for word, n in counts.items()}, _Forms()
+            logs, forms = _Logs((word, float(np.log10(n + 1))) for word, n in counts.items()), _Forms()
             for batch in batches:
                 rows = []
                 for group, codes, starts in _steps([batch], forms):
                     own = classes[codes % FORMS]
-                    chance = _chances(weights, bias, _features(codes, starts))[np.arange(len(codes)), own]
-                    parts = np.add.reduceat(np.log10(np.maximum(chance, 1e-30), dtype=np.float64) - size[own], starts)
+                    sums = _sums(weights, bias, _features(codes, starts))
+                    chance = sums[np.arange(len(codes)), own] - np.log(np.exp(sums).sum(1))
+                    parts = np.add.reduceat(chance.astype(np.float64) / np.log(10) - size[own], starts)
                     for words, part in zip(group, parts):
-                        known = [logs[word] for word in words if word in logs]
-                        rest = Counter(word for word in words if word not in logs)
-                        rows.append((len(words), len(known), float(np.sum(known)), float(part), list(rest.items())))
+                        known = np.fromiter(map(logs.__getitem__, words), np.float64, len(words))
+                        rare = np.flatnonzero(known < 0).tolist()
+                        rest = Counter([words[at] for at in rare])
+                        total = float(known.sum()) + len(rare)
+                        rows.append((len(words), len(words) - len(rare), total, float(part), list(rest.items())))
                 columns = list(zip(*rows)) or [[]] * 5
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.map_(pa.binary(), pa.int64())]
                 names = ["n_tokens", "n_frequent", "frequent", "classes", "rest"]
