@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,7 +194,10 @@ class ByteBpe:
         def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
             token = _encoder(ranks.value).tokens.__getitem__
             for batch in ids:
-                yield pa.array([b"".join(map(token, row.as_py() or ())) for row in batch], type=pa.binary())
+                flat = batch.flatten().to_numpy()
+                ends = np.cumsum(pc.list_value_length(batch).fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+                rows = (flat[start:end].tolist() for start, end in zip([0, *ends], ends))
+                yield pa.array([b"".join(map(token, row)) for row in rows], type=pa.binary())
 
         @F.arrow_udf("struct<text:string,token_ids:array<int>>")
         def edit(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
