@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Encoded pieces that one Python worker keeps; the cache starts anew when full.
-CACHED_PIECES = 250_000
+CACHED_PIECES = 500_000
 
 # A space between two other characters always starts a piece, whatever the rest of the text says.
 SURE_START = regex.compile(r"(?<=\S) (?=\S)")
@@ -88,7 +88,7 @@ class PieceEncoder:
         """Whether merging the bytes of both tokens ends in just these two."""
         key = left * len(self.tokens) + right
         if key not in self._apart:
-            if len(self._apart) > 2 * CACHED_PIECES:
+            if len(self._apart) > CACHED_PIECES:
                 self._apart.clear()
             self._apart[key] = not any(
                 (merged := self.ids.get(a + b)) is not None and merged < a_end and merged <= b_end
