@@ -8,7 +8,7 @@ group-limit rewrite keeps only the first row per key on each map side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,19 @@ def latest_version(df: DataFrame, keys: str | Sequence[str], version_col: str) -
     )
 
 
+def latest_version_where(
+    df: DataFrame, key: str, version_col: str, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The newest versions that ``keep`` lets through, ranking few other rows.
+
+    ``keep`` narrows a table by a filter or a semi-join.  It first finds the
+    keys with any version that passes, so it reaches the scan; all versions
+    of those keys are ranked, and the newest ones must pass again.
+    """
+    keys = keep(df).select(key)
+    return keep(latest_version(df.join(keys, key, "left_semi"), key, version_col))
+
+
 def with_next_version(df: DataFrame, key: str, version_col: str, out: str) -> DataFrame:
     """Add ``out``: the next greater ``version_col`` of the same key, or NULL.
 

@@ -110,10 +110,10 @@ def picking_lag_by_picker(spark: SparkSession, root: str) -> DataFrame:
 def order_details_for_day(spark: SparkSession, root: str, day="2014-07-01") -> DataFrame:
     """Line-level delivery details of one day's orders (postal geography)."""
     s = Store.load(spark, root)
-    orders = s.orders.where(F.col("order_date") == F.lit(as_date(day))).select("order_id")
+    orders = s.orders_where(F.col("order_date") == F.lit(as_date(day)))
     lines = (
-        s.order_lines.select("order_id", "stock_item_id", "quantity")
-        .join(orders, "order_id", "left_semi")
+        s.lines_of(orders)
+        .select("order_id", "stock_item_id", "quantity")
         .join(s.stock_items.select("stock_item_id", "stock_item_name"), "stock_item_id")
     )
     invoices = s.invoices.select("invoice_id", "order_id", "customer_id", "contact_person_id")

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.dates import is_current
-from stockroom.operators.versions import latest_version
+from stockroom.operators.versions import latest_version, latest_version_where
 from stockroom.sources.catalog import Catalog
 
 
@@ -46,6 +46,19 @@ class Store:
     def order_lines(self) -> DataFrame:
         return latest_version(self.raw.order_lines, "order_line_id", "last_edited_when")
 
+    def orders_where(self, condition: Column) -> DataFrame:
+        """Orders that meet ``condition``, for conditions that few orders meet."""
+        return latest_version_where(
+            self.raw.sales_orders, "order_id", "last_edited_when", lambda orders: orders.where(condition)
+        )
+
+    def lines_of(self, orders: DataFrame) -> DataFrame:
+        """Lines of the given few orders."""
+        ids = orders.select("order_id")
+        return latest_version_where(
+            self.raw.order_lines, "order_line_id", "last_edited_when", lambda lines: lines.join(ids, "order_id", "left_semi")
+        )
+
     @cached_property
     def customers(self) -> DataFrame:
         return latest_version(self.raw.customers, "customer_id", "valid_from")
@@ -97,20 +110,6 @@ class Store:
     def item_ids(self) -> DataFrame:
         return self.stock_items.select("stock_item_id")
 
-    @cached_property
-    def sold_lines(self) -> DataFrame:
-        """Lines of existing orders for existing items, with order columns.
-
-        Columns: line columns plus ``order_date``, ``customer_id``,
-        ``salesperson_person_id``.
-        """
-        orders = self.orders.select(
-            "order_id", "order_date", "customer_id", "salesperson_person_id"
-        )
-        return self.order_lines.join(orders, "order_id").join(
-            self.item_ids, "stock_item_id", "left_semi"
-        )
-
     @cached_property
     def customer_states(self) -> DataFrame:
         """Customer id with the state of its delivery city's current version."""

@@ -1,16 +1,17 @@
 """Order totals: per-order money, parameterised lookups and daily loads.
 
 Daily loads append one day's order totals to an operational table keyed by
-``order_id``.  All requested days are computed in one aggregation and
-checked in one pass; each day is then accepted or rejected whole, and all
-accepted days are published by a single write job, so a failure leaves no
-partial day.  A ledger of loaded days makes range loads restartable.
+``order_id``.  All requested days are computed and checked in one pass, then
+published one by one.  A day's rows count only once the table's ledger names
+their folder, so a load that stops leaves no partial day, and a range load
+that is started again goes on with the first day not recorded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,7 @@ LEDGER = T.StructType(
     [
         T.StructField("order_date", T.DateType(), True),
         T.StructField("rows", T.LongType(), True),
+        T.StructField("load", T.StringType(), True),
         T.StructField("loaded_at", T.TimestampNTZType(), True),
     ]
 )
@@ -46,29 +48,27 @@ DEFAULT_LOAD_DAYS = (
 )
 
 
-def orders_with_totals(s: Store) -> DataFrame:
-    """Existing orders having at least one line, with their exact total.
+def orders_with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The orders having at least one line, with their exact total.
 
     ``total`` sums quantity x price over priced lines; NULL when no line is
     priced.
     """
-    per_order = order_totals(s.order_lines).select("order_id", F.col("net").alias("total"))
-    return s.orders.select("order_id", "order_date", "customer_id").join(per_order, "order_id")
+    per_order = order_totals(lines).select("order_id", F.col("net").alias("total"))
+    return orders.select("order_id", "order_date", "customer_id").join(per_order, "order_id")
 
 
 def order_total_for_order(spark: SparkSession, root: str, order_id: int = 1) -> DataFrame:
     """The total before tax of one order as a one-row table; no row without lines."""
     s = Store.load(spark, root)
-    lines = s.order_lines.where(F.col("order_id") == order_id)
-    orders = s.orders.where(F.col("order_id") == order_id).select("order_id")
-    per_order = order_totals(lines).select("order_id", F.col("net").alias("total"))
-    return per_order.join(orders, "order_id", "left_semi")
+    orders = s.orders_where(F.col("order_id") == order_id)
+    return orders_with_totals(orders, s.lines_of(orders)).select("order_id", "total")
 
 
 def invoices_with_order_totals(spark: SparkSession, root: str) -> DataFrame:
     """Every invoice with its order's total before tax, or NULL."""
     s = Store.load(spark, root)
-    totals = orders_with_totals(s).select(F.col("order_id").alias("total_order_id"), "total")
+    totals = orders_with_totals(s.orders, s.order_lines).select(F.col("order_id").alias("total_order_id"), "total")
     invoices = s.invoices
     return invoices.join(totals, invoices["order_id"] == totals["total_order_id"], "left").select(
         *invoices.columns, "total_order_id", "total"
@@ -81,7 +81,8 @@ def next_week_order_totals(spark: SparkSession, root: str, day="2014-01-01", day
     start = as_date(day)
     end = start + dt.timedelta(days=days)
     window = (F.col("order_date") > F.lit(start)) & (F.col("order_date") <= F.lit(end))
-    return orders_with_totals(s).where(window).select("order_id", "order_date", "total", "customer_id")
+    orders = s.orders_where(window)
+    return orders_with_totals(orders, s.lines_of(orders)).select("order_id", "order_date", "total", "customer_id")
 
 
 def daily_batches(s: Store, days: Iterable[dt.date]) -> DataFrame:
@@ -89,7 +90,8 @@ def daily_batches(s: Store, days: Iterable[dt.date]) -> DataFrame:
 
     The total is truncated toward zero to a whole number.
     """
-    return orders_with_totals(s).where(F.col("order_date").isin(list(days))).select(
+    orders = s.orders_where(F.col("order_date").isin(list(days)))
+    return orders_with_totals(orders, s.lines_of(orders)).select(
         "order_id",
         "order_date",
         F.col("total").cast("int").alias("order_total"),
@@ -97,101 +99,85 @@ def daily_batches(s: Store, days: Iterable[dt.date]) -> DataFrame:
     )
 
 
+def loaded_totals(spark: SparkSession, target: str) -> DataFrame:
+    """Rows of the loads that the ledger of ``target`` names."""
+    named = read_table(spark, f"{target}/ledger", LEDGER).select("load")
+    rows = read_table(spark, f"{target}/rows", T.StructType([*DAILY_TOTALS, T.StructField("load", T.StringType())]))
+    return rows.join(named, "load", "left_semi").select(*DAILY_TOTALS.names)
+
+
+def _publish_day(rows: DataFrame, target: str, day: dt.date, count: int) -> None:
+    """Write one day's rows to a folder of their own, then name it in the ledger."""
+    load = f"{day.isoformat()}-{uuid.uuid4().hex}"
+    if count:
+        rows.write.parquet(f"{target}/rows/load={load}")
+    entry = rows.sparkSession.createDataFrame([(day, count, load, dt.datetime.now())], LEDGER)
+    append_rows(entry.coalesce(1), f"{target}/ledger")
+
+
 def load_order_days(
-    spark: SparkSession,
-    root: str,
-    target: str,
-    days: Sequence,
-    ledger: str | None = None,
+    spark: SparkSession, root: str, target: str, days: Sequence, resume: bool = False
 ) -> list[LoadOutcome]:
     """Load the order totals of ``days`` into ``target``, each day all or nothing.
 
-    Days are judged in the given order.  A day is rejected when one of its
-    order ids is NULL, repeated, or already in the target (including a day
-    accepted earlier in the same call).  With a ``ledger``, days it records
-    are skipped, and a day whose rows are all present already (a run that
-    stopped after publishing) is recorded without writing again.
+    Days are loaded in the given order.  A day is rejected when one of its
+    order ids is NULL, repeated, or already in the target.  With ``resume``,
+    days that the ledger records are skipped, days without orders included.
     """
     s = Store.load(spark, root)
-    create_table(spark, target, DAILY_TOTALS)
-    if ledger:
-        create_table(spark, ledger, LEDGER)
-        done = {r["order_date"] for r in read_table(spark, ledger, LEDGER).select("order_date").distinct().collect()}
-    else:
-        done = set()
+    create_table(spark, f"{target}/rows/load=none", DAILY_TOTALS)
+    create_table(spark, f"{target}/ledger", LEDGER)
+    ledger = read_table(spark, f"{target}/ledger", LEDGER)
+    recorded = {r["order_date"] for r in ledger.select("order_date").distinct().collect()} if resume else set()
     wanted = [as_date(d) for d in days]
-    distinct_days = sorted(set(wanted) - done)
-    batch = daily_batches(s, distinct_days).checkpoint()
-    existing = read_table(spark, target, DAILY_TOTALS).select("order_id")
-    stats = {
-        r["order_date"]: r.asDict()
-        for r in batch.groupBy("order_date")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("order_id").isNull()).alias("null_keys"),
-            (F.count("order_id") - F.countDistinct("order_id")).alias("repeated_keys"),
-        )
-        .collect()
-    }
-    present = {
-        r["order_date"]: r["n"]
-        for r in batch.join(existing, "order_id", "left_semi").groupBy("order_date").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    outcomes, accepted, recovered = [], [], []
+    staged = new_work_dir(spark, "daily_batches")
+    daily_batches(s, sorted(set(wanted) - recorded)).write.partitionBy("order_date").parquet(staged)
+    batches = read_table(spark, staged, DAILY_TOTALS).select(*DAILY_TOTALS.names)
+    checks = batches.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("order_id").isNull()).alias("null_keys"),
+        (F.count("order_id") - F.countDistinct("order_id")).alias("repeated_keys"),
+    )
+    found = {r["order_date"]: r for r in checks.collect()}
+    # An order has one date, so the days of one call can only clash with themselves.
+    clashes = batches.join(loaded_totals(spark, target).select("order_id"), "order_id", "left_semi")
+    present = {r["order_date"]: r["count"] for r in clashes.groupBy("order_date").count().collect()}
+    outcomes = []
     for day in wanted:
-        label = day.isoformat()
-        if day in done:
-            outcomes.append(LoadOutcome(label, False, 0, "day already recorded as loaded"))
-            continue
-        st = stats.get(day, {"rows": 0, "null_keys": 0, "repeated_keys": 0})
-        if day in accepted or day in recovered:
-            outcomes.append(LoadOutcome(label, False, st["rows"], f"{st['rows']} keys already loaded"))
-            continue
+        rows, null_keys, repeated_keys = found[day][1:] if day in found else (0, 0, 0)
         reasons = []
-        if st["null_keys"]:
-            reasons.append(f"{st['null_keys']} rows with a NULL order_id")
-        if st["repeated_keys"]:
-            reasons.append(f"{st['repeated_keys']} order_id values repeated within the day")
-        n_present = present.get(day, 0)
-        if ledger and n_present and n_present == st["rows"] and not reasons:
-            recovered.append(day)
-            outcomes.append(LoadOutcome(label, True, 0, "found published by an earlier run"))
-            continue
-        if n_present:
-            reasons.append(f"{n_present} order_id values already loaded")
-        if reasons:
-            outcomes.append(LoadOutcome(label, False, st["rows"], "; ".join(reasons)))
-        elif st["rows"] == 0:
-            outcomes.append(LoadOutcome(label, True, 0, "no orders that day"))
-        else:
-            accepted.append(day)
-            outcomes.append(LoadOutcome(label, True, st["rows"]))
-    if accepted:
-        append_rows(batch.where(F.col("order_date").isin(accepted)).select(*DAILY_TOTALS.names), target)
-    if ledger and (accepted or recovered):
-        rows = [(d, int(stats.get(d, {"rows": 0})["rows"]), dt.datetime.now()) for d in accepted + recovered]
-        append_rows(spark.createDataFrame(rows, LEDGER), ledger)
-    for outcome in outcomes:
-        log.info("daily load %s", outcome)
+        if day in recorded:
+            reasons.append("day already recorded as loaded")
+        if null_keys:
+            reasons.append(f"{null_keys} rows with a NULL order_id")
+        if repeated_keys:
+            reasons.append(f"{repeated_keys} order_id values repeated within the day")
+        if present.get(day):
+            reasons.append(f"{present[day]} order_id values already loaded")
+        if not reasons:
+            _publish_day(batches.where(F.col("order_date") == F.lit(day)), target, day, rows)
+            present[day] = rows
+        outcomes.append(LoadOutcome(day.isoformat(), not reasons, rows, "; ".join(reasons)))
+        log.info("daily load %s", outcomes[-1])
     return outcomes
 
 
 def load_daily_order_totals(spark: SparkSession, root: str, days: Sequence = DEFAULT_LOAD_DAYS) -> DataFrame:
     """Load the given days into a fresh operational table and return its rows."""
-    target = f"{new_work_dir(spark, 'daily_order_totals')}/table"
+    target = new_work_dir(spark, "daily_order_totals")
     load_order_days(spark, root, target, days)
-    return read_table(spark, target, DAILY_TOTALS)
+    return loaded_totals(spark, target)
 
 
 def backfill_daily_order_totals(
     spark: SparkSession, root: str, start="2014-07-01", end="2014-07-31"
 ) -> DataFrame:
-    """Load every day of [start, end] into a fresh table with a ledger."""
-    work = new_work_dir(spark, "daily_order_backfill")
+    """Load every day of [start, end] into a fresh table, skipping days it already records."""
+    target = new_work_dir(spark, "daily_order_backfill")
     first, last = as_date(start), as_date(end)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    load_order_days(spark, root, f"{work}/table", days, ledger=f"{work}/ledger")
-    return read_table(spark, f"{work}/table", DAILY_TOTALS)
+    load_order_days(spark, root, target, days, resume=True)
+    return loaded_totals(spark, target)
 
 
 def backorder_chains(spark: SparkSession, root: str) -> DataFrame:

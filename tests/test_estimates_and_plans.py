@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from stockroom.plans import approx, contacts, delivery, learning, sales, stock
+from stockroom.plans import approx, contacts, delivery, learning, sales, stock, totals
 from stockroom.plans.model import Store
 
 
@@ -80,3 +80,9 @@ def test_year_filter_reaches_the_purchase_scan(spark, sf001):
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_filters_reach_the_scans_of_versioned_tables(spark, sf001):
+    one_order = plan_text(totals.order_total_for_order(spark, sf001, order_id=1))
+    assert "EqualTo(order_id,1)" in one_order
+    assert "EqualTo(order_date,2014-07-01)" in plan_text(delivery.order_details_for_day(spark, sf001, day="2014-07-01"))

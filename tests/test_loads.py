@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import as_bag, duckdb_rows
@@ -48,23 +49,48 @@ def test_daily_load_rejects_a_repeated_day_whole(spark):
     outcomes = totals.load_order_days(spark, root, target, ["2014-07-02", "2014-07-01", "2014-07-02", "2017-06-01"])
     assert [o.accepted for o in outcomes] == [True, True, False, True]
     assert "already loaded" in outcomes[2].reason
-    rows = sorted(map(tuple, read_table(spark, target, totals.DAILY_TOTALS).collect()))
+    rows = sorted(map(tuple, totals.loaded_totals(spark, target).collect()))
     assert rows == [(1, dt.date(2014, 7, 1), 3, 1), (2, dt.date(2014, 7, 2), 32, 1)]
     again = totals.load_order_days(spark, root, target, ["2014-07-02"])
     assert not again[0].accepted
-    assert read_table(spark, target, totals.DAILY_TOTALS).count() == 2
+    assert totals.loaded_totals(spark, target).count() == 2
 
 
-def test_backfill_resumes_without_doubling(spark):
+def test_backfill_resumes_without_doubling(spark, monkeypatch):
     root = small_store(spark)
-    work = tempfile.mkdtemp(prefix="stockroom-test-")
+    target = tempfile.mkdtemp(prefix="stockroom-test-") + "/daily"
     days = [dt.date(2014, 7, 1) + dt.timedelta(days=i) for i in range(10)]
-    # A first run stops after the first two days; the restart covers the range.
-    totals.load_order_days(spark, root, f"{work}/t", days[:2], ledger=f"{work}/ledger")
-    totals.load_order_days(spark, root, f"{work}/t", days, ledger=f"{work}/ledger")
-    totals.load_order_days(spark, root, f"{work}/t", days, ledger=f"{work}/ledger")
-    ids = sorted(r["order_id"] for r in read_table(spark, f"{work}/t", totals.DAILY_TOTALS).collect())
-    assert ids == [1, 2, 3, 4]
+    append = totals.append_rows
+
+    def stop_on_second_day(entry, path):
+        if entry.first()["order_date"] == days[1]:
+            raise RuntimeError("stopped")
+        append(entry, path)
+
+    # The second day's rows are written but not recorded when the run stops.
+    monkeypatch.setattr(totals, "append_rows", stop_on_second_day)
+    with pytest.raises(RuntimeError):
+        totals.load_order_days(spark, root, target, days, resume=True)
+    assert [r["order_id"] for r in totals.loaded_totals(spark, target).collect()] == [1]
+    monkeypatch.undo()
+    second = totals.load_order_days(spark, root, target, days, resume=True)
+    assert [o.accepted for o in second] == [False] + [True] * 9
+    # Days without orders are recorded too.
+    assert not any(o.accepted for o in totals.load_order_days(spark, root, target, days, resume=True))
+    assert sorted(r["order_id"] for r in totals.loaded_totals(spark, target).collect()) == [1, 2, 3, 4]
+
+
+def test_only_the_newest_version_decides_whether_an_order_or_line_counts(spark):
+    day, later = dt.date(2014, 7, 1), T0 + dt.timedelta(days=1)
+    moved = {**order(1, dt.date(2014, 8, 1)), "last_edited_when": later}
+    rebooked = {**line(2, 3, 5, Decimal("1.00")), "last_edited_when": later}
+    root = make_store(spark, {
+        "sales_orders": [order(1, day), moved, order(2, day), order(3, dt.date(2014, 9, 1))],
+        "order_lines": [line(1, 1, 1, Decimal("7.00")), line(2, 2, 5, Decimal("1.00")), rebooked, line(3, 2, 1, Decimal("4.00"))],
+    })
+    got = totals.next_week_order_totals(spark, root, day="2014-06-30").collect()
+    assert [(r["order_id"], r["total"]) for r in got] == [(2, Decimal("4.00"))]
+    assert totals.order_total_for_order(spark, root, 3).first()["total"] == Decimal("5.00")
 
 
 def test_append_checked_writes_nothing_on_a_clash(spark):
