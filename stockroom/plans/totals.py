@@ -111,7 +111,12 @@ def _publish_day(rows: DataFrame, target: str, day: dt.date, count: int) -> None
     load = f"{day.isoformat()}-{uuid.uuid4().hex}"
     if count:
         rows.write.parquet(f"{target}/rows/load={load}")
-    entry = rows.sparkSession.createDataFrame([(day, count, load, dt.datetime.now())], LEDGER)
+    entry = rows.sparkSession.range(1).select(
+        F.lit(day).alias("order_date"),
+        F.lit(count).cast("long").alias("rows"),
+        F.lit(load).alias("load"),
+        F.localtimestamp().alias("loaded_at"),
+    )
     append_rows(entry.coalesce(1), f"{target}/ledger")
 
 
