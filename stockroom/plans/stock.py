@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.dates import in_year, month_start
+from stockroom.functions.numeric import int_mean
 from stockroom.operators.pivot import pivot_filled
 from stockroom.plans.common import zero_if_null
 from stockroom.plans.model import Store
@@ -209,6 +210,30 @@ def supplier_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def supplier_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Days that received purchases took per supplier and item, beside the item's planned lead time."""
+    s = Store.load(spark, root)
+    days = F.datediff("last_receipt_date", "order_date")
+    late = F.col("last_receipt_date") > F.col("expected_delivery_date")
+    taken = (
+        s.purchase_order_lines.where(F.col("last_receipt_date").isNotNull())
+        .groupBy("supplier_id", "stock_item_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            int_mean(days).alias("avg_days"),
+            F.max(days).alias("max_days"),
+            F.count_if(F.coalesce(late, F.lit(False))).alias("late_lines"),
+        )
+    )
+    return (
+        taken.join(s.stock_items.select("stock_item_id", "lead_time_days"), "stock_item_id")
+        .join(s.suppliers.select("supplier_id", "supplier_name"), "supplier_id", "left")
+        .select(
+            "supplier_id", "stock_item_id", "supplier_name", "lead_time_days", "lines", "avg_days", "max_days", "late_lines"
+        )
+    )
+
+
 def _group_names(s: Store) -> DataFrame:
     return s.item_groups.select("stock_group").distinct()
 

@@ -117,6 +117,10 @@ PURCHASE_DOCUMENTS = _struct(
     ("document_id", LONG), ("received_at", TS), ("channel", STR), ("body", STR),
 )
 
+PURCHASE_CONFIRMATIONS = _struct(
+    ("document_id", LONG), ("received_at", TS), ("channel", STR), ("purchase_order_id", LONG), ("body", STR),
+)
+
 TABLES: dict[str, T.StructType] = {
     "countries": COUNTRIES,
     "cities": CITIES,
@@ -130,4 +134,5 @@ TABLES: dict[str, T.StructType] = {
     "invoice_lines": INVOICE_LINES,
     "purchase_order_lines": PURCHASE_ORDER_LINES,
     "purchase_documents": PURCHASE_DOCUMENTS,
+    "purchase_confirmations": PURCHASE_CONFIRMATIONS,
 }

@@ -10,6 +10,7 @@ import duckdb
 TABLES = [
     "countries", "cities", "people", "customers", "suppliers", "stock_items", "sales_orders",
     "order_lines", "invoices", "invoice_lines", "purchase_order_lines", "purchase_documents",
+    "purchase_confirmations",
 ]
 
 
