@@ -240,13 +240,25 @@ def order_staging_load(spark: SparkSession, root: str, lineage: int = 8) -> Data
     return load_order_staging(spark, root, new_work_dir(spark, "warehouse"), lineage)
 
 
+# Text limits are checked when lines are staged; the fact table stores plain strings.
+FACTS = T.StructType(
+    [
+        T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.VarcharType) else f.dataType)
+        for f in STAGING.fields[: len(FACT_COLUMNS)]
+    ]
+)
+
+
+def read_order_fact(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The order fact table, which is partitioned by lineage."""
+    return spark.read.schema(FACTS).parquet(f"{warehouse}/order_fact").select(*FACT_COLUMNS)
+
+
 def append_order_fact(spark: SparkSession, warehouse: str) -> DataFrame:
     """Append every staging row's first 18 columns to the fact table."""
     staging = spark.read.parquet(f"{warehouse}/order_staging").select(*FACT_COLUMNS)
-    fact = f"{warehouse}/order_fact"
-    create_table(spark, fact, staging.schema)
-    append_rows(staging, fact)
-    return spark.read.parquet(fact)
+    staging.write.mode("append").partitionBy("lineage_key").parquet(f"{warehouse}/order_fact")
+    return read_order_fact(spark, warehouse)
 
 
 def order_fact_append(spark: SparkSession, root: str, lineage: int = 8) -> DataFrame:
@@ -265,8 +277,8 @@ def publish_lineage(spark: SparkSession, warehouse: str, lineage: int) -> bool:
     """Publish the staged rows of ``lineage`` to the fact table at most once.
 
     The fact table is partitioned by lineage; a lineage is written with a
-    dynamic partition overwrite, which replaces any rows a stopped run left
-    for it, and is recorded in the ledger only after that write commits.
+    dynamic partition overwrite, which replaces any rows that a stopped run
+    or a plain append left for it, and is recorded in the ledger only after that write commits.
     Returns whether rows were written.
     """
     ledger = f"{warehouse}/order_fact_lineages"
@@ -276,21 +288,16 @@ def publish_lineage(spark: SparkSession, warehouse: str, lineage: int) -> bool:
     staged = spark.read.parquet(f"{warehouse}/order_staging").where(F.col("lineage_key") == lineage)
     staged.select(*FACT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "lineage_key"
-    ).parquet(f"{warehouse}/order_fact_by_lineage")
-    rows = spark.read.parquet(f"{warehouse}/order_fact_by_lineage").where(F.col("lineage_key") == lineage).count()
+    ).parquet(f"{warehouse}/order_fact")
+    rows = read_order_fact(spark, warehouse).where(F.col("lineage_key") == lineage).count()
     append_rows(spark.createDataFrame([(lineage, rows)], LINEAGE_LEDGER), ledger)
     return True
 
 
-def read_fact_by_lineage(spark: SparkSession, warehouse: str) -> DataFrame:
-    fact = spark.read.parquet(f"{warehouse}/order_fact_by_lineage")
-    return fact.select(*[F.col(c).cast("int") if c == "lineage_key" else F.col(c) for c in FACT_COLUMNS])
-
-
 def order_fact_incremental_load(spark: SparkSession, root: str, lineage: int = 8) -> DataFrame:
     """Stage a lineage, publish it, and publish it again: one copy remains."""
     warehouse = new_work_dir(spark, "warehouse")
     load_order_staging(spark, root, warehouse, lineage)
     publish_lineage(spark, warehouse, lineage)
     publish_lineage(spark, warehouse, lineage)
-    return read_fact_by_lineage(spark, warehouse)
+    return read_order_fact(spark, warehouse)

@@ -131,10 +131,10 @@ def test_fact_lineage_published_once_after_a_stopped_run(spark, sf001):
     staged = warehouse.load_order_staging(spark, sf001, wh, lineage=8)
     n = staged.count()
     # A stopped run: part of the lineage written, nothing recorded.
-    staged.limit(10).select(*warehouse.FACT_COLUMNS).write.partitionBy("lineage_key").parquet(f"{wh}/order_fact_by_lineage")
+    staged.limit(10).select(*warehouse.FACT_COLUMNS).write.partitionBy("lineage_key").parquet(f"{wh}/order_fact")
     assert warehouse.publish_lineage(spark, wh, 8)
     assert not warehouse.publish_lineage(spark, wh, 8)
-    assert warehouse.read_fact_by_lineage(spark, wh).count() == n
+    assert warehouse.read_order_fact(spark, wh).count() == n
 
 
 def test_staging_amounts_reconcile_with_fact(spark, sf001):
@@ -146,4 +146,7 @@ def test_staging_amounts_reconcile_with_fact(spark, sf001):
 
     assert total(staged) == total(fact)
     assert fact.count() == staged.count()
+    # Publishing the same lineage afterwards leaves one copy.
+    warehouse.publish_lineage(spark, wh, 3)
+    assert warehouse.read_order_fact(spark, wh).count() == staged.count()
     assert staged.where(F.char_length("description") > 100).count() == 0
