@@ -119,6 +119,26 @@ def test_questions_are_found_with_other_names_and_numbers_if_they_correspond(spa
     assert {r["doc_id"] for r in templates.without_leaks(documents, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_every_question_is_found_in_an_exact_copy(spark):
+    # Questions and the texts around them are made up for the test.
+    asked = {
+        1: "What is the boiling point of water?",
+        2: "Define gravity.",
+        3: "水的沸点是多少度？",
+        4: "น้ำเดือดที่กี่องศา",
+        5: "Ann 5, Bob 7, Eve 9, Tom 4?",
+        6: "光是什么",
+        7: "Entropy?",
+    }
+    benchmark = spark.createDataFrame(list(asked.items()), "item_id long, text string")
+    around = {i: f"Some notes first, then 12) {text} And more text." for i, text in asked.items()}
+    around |= {i + 10: f"前文如此{text}后文也如此" for i, text in asked.items() if i in (3, 6)}
+    around |= {21: f"Answer this:{asked[1]}", 30: "Water is at its boiling point. Gravity was not defined, 水是什么."}
+    documents = spark.createDataFrame(list(around.items()), "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["reworded"] for r in templates.leaks(documents, benchmark).collect()}
+    assert found == {(i, i): False for i in asked} | {(13, 3): False, (16, 6): False, (21, 1): False}
+
+
 def test_toxic_documents_are_found_by_their_words(spark):
     # Insults and labels are made up for the test.
     text = lambda i: prose(i, 30) + (" you wretch" if i % 4 == 0 else "")
