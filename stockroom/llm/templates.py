@@ -1,7 +1,8 @@
 """Documents that hold benchmark questions, also with other numbers or names.
 
-Each text is read in two ways: as plain words, and as a template with typed
-placeholders for numbers, units and names inside a sentence.  Windows
+Each text is read in three ways: as plain words, as a template with typed
+placeholders for numbers, units and names inside a sentence, and as a
+template in which names that open a sentence are placeholders too.  Windows
 of each reading are joined by hash with those of the benchmark.  What stood
 in the placeholders goes along: within one occurrence, each value of the
 question must correspond to one value of the document and the other way
@@ -50,10 +51,17 @@ UNITS = {
     "share": "percent %",
 }
 UNIT_OF = {word: f"<{kind}>" for kind, words in UNITS.items() for word in words.split()}
+# Words that ask or point; capitalised ones are no names, so a statement does not pass for the question it answers.
+ASKING = frozenset(
+    "what who whom whose which when where why how if is are was were do does did can could should the a an this that these those "
+    "que qui quoi quel quelle quels quelles quand où pourquoi comment combien si est le la les un une "
+    "was wer wen wem wessen welche welcher welches wann wo warum wie wenn ist sind der die das ein eine "
+    "qué quién quiénes cuál cuáles cuándo dónde cómo cuánto cuánta cuántos cuántas es el los las una".split()
+)
 
 WORD, NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = range(4)
 # Readings of a text.  A question of n words, fewer than a window has, is one window of its own in reading WORDS + n.
-INSIDE_NAMES, WORDS = range(2)
+INSIDE_NAMES, ALL_NAMES, WORDS = range(3)
 
 
 class Templates(dict):
@@ -83,7 +91,7 @@ class Templates(dict):
                 slot, kind = "<number>", NUMBER_SLOT
             elif low in UNIT_OF:
                 slot, kind = UNIT_OF[low], UNIT_SLOT
-            elif piece[:1].isupper() and piece[1:].islower():
+            elif piece[:1].isupper() and piece[1:].islower() and low not in ASKING:
                 slot, kind = "<name>", NAME_SLOT
             else:
                 slot, kind = low, WORD
@@ -120,7 +128,7 @@ class Templates(dict):
         name = kind == NAME_SLOT
         filled = (kind == NUMBER_SLOT) | (kind == UNIT_SLOT) & after_number
         real = word != 0
-        readings = {INSIDE_NAMES: filled | name & ~starts, WORDS: np.zeros(len(at), bool)}
+        readings = {INSIDE_NAMES: filled | name & ~starts, ALL_NAMES: filled | name, WORDS: np.zeros(len(at), bool)}
         return word[real], slot[real], owner[real], {reading: places[real] for reading, places in readings.items()}
 
 

@@ -139,6 +139,16 @@ def test_every_question_is_found_in_an_exact_copy(spark):
     assert found == {(i, i): False for i in asked} | {(13, 3): False, (16, 6): False, (21, 1): False}
 
 
+def test_questions_are_found_when_renamed_people_open_sentences(spark):
+    # Questions and answers are made up for the test.
+    ask = "Tom has 5 apples. Tom eats 2 apples. How many apples does Tom have left?"
+    benchmark = spark.createDataFrame([(1, ask), (2, "What is the capital of France?")], "item_id long, text string")
+    rows = [(1, ask), (2, ask.replace("Tom", "Ann")), (3, "Paris is the capital of France.")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["reworded"] for r in templates.leaks(documents, benchmark).collect()}
+    assert found == {(1, 1): False, (2, 1): True}
+
+
 def test_toxic_documents_are_found_by_their_words(spark):
     # Insults and labels are made up for the test.
     text = lambda i: prose(i, 30) + (" you wretch" if i % 4 == 0 else "")
