@@ -1,12 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-Training looks at a bounded sample of labelled documents.  It finds the
-terms (words and word beginnings) that are tied to the label beyond chance
-and turns each example into a TF-IDF vector over them.  A document is
-compared by exact cosine with its nearest examples, found in an inverted
-index whose blocks carry the largest weight of each term, so blocks that
-cannot hold a near example are never opened.  The neighbours' labels,
-weighted by similarity, give the score, and their ids the evidence.
+Training looks at a bounded sample of labelled documents and turns each into
+a TF-IDF vector over all its words.  Terms (words and word beginnings) that
+are tied to the label beyond chance weigh more.  Every document is compared
+by exact cosine with all examples.  The nearest ones' labels, weighted by
+similarity, give the score, and their ids the evidence.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +24,12 @@ from stockroom.llm.tables import read, stored
 
 # Labelled rows that training looks at, taken in the order of a hash of their id.
 SAMPLE = 12_000
-# Terms kept, the strongest first.
+# Terms that get extra weight, the strongest first.
 TERMS = 4_096
 NEIGHBOURS = 15
-BLOCK = 64
+# Most frequent terms, whose weights are kept for every example, and texts compared at once.
+DENSE = 256
+GROUP = 64
 REJECT_AT = 0.3
 # Weight of the overall share of toxic examples among the votes.
 PRIOR_WEIGHT = 0.5
@@ -80,8 +81,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _telling_terms(sample: DataFrame, toxic: int, clean: int) -> list[bytes]:
-    """Terms more frequent in toxic examples than chance explains, given how many terms were tried."""
+def _weighted_terms(sample: DataFrame, toxic: int, clean: int) -> dict[bytes, float]:
+    """All words of the sample, and beginnings that tell; each with its weight.
+
+    Terms more frequent in toxic examples than chance explains, given how
+    many terms were tried, weigh more by the strength of that evidence.
+    """
     counts = stored(
         sample.select("text", "toxic")
         .mapInArrow(_count_terms, "term binary, toxic long, clean long")
@@ -101,99 +106,114 @@ def _telling_terms(sample: DataFrame, toxic: int, clean: int) -> list[bytes]:
         .orderBy(F.desc("evidence"), "term")
         .limit(TERMS)
     )
-    return [bytes(row["term"]) for row in strongest.select("term").collect()]
+    words = counts.where(F.substring("term", -1, 1) != F.lit(b"*")).select("term").toArrow()["term"].to_pylist()
+    telling = {bytes(row["term"]): 1 + row["evidence"] / math.log(tried) for row in strongest.collect()}
+    return dict.fromkeys(words, 1.0) | telling
+
+
+def _hash(term: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(term)
+
+
+def _term_counter(terms: np.ndarray):
+    """Finds the places in ``terms`` (sorted hashes) that a text has, and how often."""
+
+    def find(word: bytes) -> tuple[int, ...]:
+        hashes = np.array([_hash(term) for term in terms_of(word)], dtype=np.uint64)
+        at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+        return tuple(at[terms[at] == hashes].tolist()) if len(terms) else ()
+
+    known = _Known(find)
+
+    def count(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        found = [t for places in map(known.__getitem__, _lower_words(text)) for t in places]
+        return np.unique(np.array(found, dtype=np.int64), return_counts=True)
+
+    return count
 
 
 @dataclass
 class ExampleIndex:
-    """TF-IDF vectors of labelled examples in blocks; its size is bounded by SAMPLE and TERMS."""
+    """TF-IDF vectors of labelled examples; its size is bounded by that of the sample."""
 
-    terms: dict[bytes, int]
+    terms: np.ndarray
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    # Postings ordered by term, then example; starts[t, b] is where block b of term t begins.
+    # Row of each frequent term in ``dense`` (-1 for others), which holds a weight for every example.
+    row: np.ndarray
+    dense: np.ndarray
+    # Postings of the other terms, ordered by term; those of term t begin at starts[t].
     weights: np.ndarray
     owners: np.ndarray
     starts: np.ndarray
-    block_max: np.ndarray
-    # Share of toxic examples overall and among those without any known term.
+    # Share of toxic examples overall and among those without any word.
     share: float
     share_without: float
 
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.array(sorted(counts), dtype=np.int64)
-        weights = (1 + np.log([counts[t] for t in terms])) * self.idf[terms]
-        return terms, weights / np.sqrt((weights**2).sum())
-
-    def nearest(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """The most similar examples and their cosines, exactly; ties go to the smaller position."""
-        terms, query = self.vector(counts)
-        bound = query @ self.block_max[terms]
-        best, similar = np.empty(0, dtype=np.int64), np.empty(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == NEIGHBOURS and bound[block] < similar[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, query):
-                part = slice(self.starts[term, block], self.starts[term, block + 1])
-                scores[self.owners[part] - block * BLOCK] += weight * self.weights[part]
-            hit = np.flatnonzero(scores)
-            best, similar = np.concatenate([best, hit + block * BLOCK]), np.concatenate([similar, scores[hit]])
-            order = np.lexsort((best, -similar))[:NEIGHBOURS]
-            best, similar = best[order], similar[order]
-        return best, similar
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
-        """Similarity-weighted share of toxic neighbours, and the neighbours' ids."""
-        if not counts:
-            return self.share_without, []
-        best, similar = self.nearest(counts)
-        votes = similar**2
-        score = (votes @ self.toxic[best] + PRIOR_WEIGHT * self.share) / (votes.sum() + PRIOR_WEIGHT)
-        return float(score), self.ids[best].tolist()
-
-
-def _term_counter(terms: dict[bytes, int]):
-    known = _Known(lambda word: tuple(terms[t] for t in terms_of(word) if t in terms))
-
-    def count(text: str | None) -> dict[int, int]:
-        return Counter(t for found in map(known.__getitem__, _lower_words(text)) if found for t in found)
-
-    return count
-
-
-def _index(terms: list[bytes], examples: list, toxic: int, clean: int) -> ExampleIndex:
-    """Build the index from (id, label, {term: count}) of the examples that hold a term."""
+    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        weights = (1 + np.log(counts)) * self.idf[terms]
+        return weights / np.sqrt((weights**2).sum())
+
+    def score(self, group: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[int]]]:
+        """For each text, given as terms and counts: similarity-weighted share of toxic neighbours, and their ids."""
+        queries = [self.vector(*found) for found in group]
+        frequent = np.zeros((len(group), len(self.dense)), dtype=np.float32)
+        for at, ((terms, _), query) in enumerate(zip(group, queries)):
+            kept = self.row[terms] >= 0
+            frequent[at, self.row[terms[kept]]] = query[kept]
+        for (terms, _), query, similar in zip(group, queries, frequent @ self.dense):
+            if not len(terms) or not len(similar):
+                yield self.share_without, []
+                continue
+            sizes = self.starts[terms + 1] - self.starts[terms]
+            place = np.repeat(self.starts[terms] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+            similar = similar + np.bincount(self.owners[place], self.weights[place] * np.repeat(query, sizes), len(similar))
+            least = np.partition(similar, -NEIGHBOURS)[-NEIGHBOURS] if len(similar) > NEIGHBOURS else 0.0
+            best = np.flatnonzero((similar >= least) & (similar > 0))
+            best = best[np.lexsort((best, -similar[best]))][:NEIGHBOURS]
+            # Close to the squared cosine for texts that are merely alike; a copy of an example outvotes all of them.
+            votes = similar[best] ** 2 / (1.01 - np.minimum(similar[best], 1) ** 2)
+            score = (votes @ self.toxic[best] + PRIOR_WEIGHT * self.share) / (votes.sum() + PRIOR_WEIGHT)
+            yield float(score), self.ids[best].tolist()
+
+
+def _index(terms: np.ndarray, extra: np.ndarray, examples: pa.Table, toxic: int, clean: int) -> ExampleIndex:
+    """Build the index from the id, label, terms and counts of all examples."""
     n = toxic + clean
-    examples = sorted(examples, key=lambda e: (max(e["counts"], key=lambda t: (e["counts"][t], -t)), e["doc_id"] or 0))
-    held = np.bincount([t for e in examples for t in e["counts"]], minlength=len(terms))
-    blocks = max(1, -(-len(examples) // BLOCK))
+    examples = examples.sort_by("doc_id")
+    found = [
+        (np.frombuffer(t, dtype=np.int32).astype(np.int64), np.frombuffer(c, dtype=np.int32))
+        for t, c in zip(examples["terms"].to_pylist(), examples["counts"].to_pylist())
+    ]
+    term = np.concatenate([np.empty(0, np.int64), *(t for t, _ in found)])
+    owner = np.repeat(np.arange(len(found)), [len(t) for t, _ in found]).astype(np.int32)
+    held = np.bincount(term, minlength=len(terms))
+    frequent = np.argsort(-held, kind="stable")[:DENSE]
+    label = examples["toxic"].to_numpy().astype(float)
+    without = np.array([len(t) == 0 for t, _ in found], dtype=bool)
+    share = toxic / n if n else 0.0
     index = ExampleIndex(
-        terms={term: i for i, term in enumerate(terms)},
-        idf=np.log((1 + n) / (1 + held)) + 1,
-        ids=np.array([e["doc_id"] or 0 for e in examples], dtype=np.int64),
-        toxic=np.array([e["toxic"] for e in examples], dtype=float),
-        weights=np.empty(0),
-        owners=np.empty(0, dtype=np.int64),
-        starts=np.zeros((len(terms), blocks + 1), dtype=np.int64),
-        block_max=np.zeros((len(terms), blocks)),
-        share=toxic / n if n else 0.0,
-        share_without=0.0,
+        terms=terms,
+        idf=(np.log((1 + n) / (1 + held)) + 1) * extra,
+        ids=examples["doc_id"].to_numpy(),
+        toxic=label,
+        row=np.full(len(terms), -1),
+        dense=np.zeros((len(frequent), len(found)), dtype=np.float32),
+        weights=np.empty(0, dtype=np.float32),
+        owners=np.empty(0, dtype=np.int32),
+        starts=np.zeros(len(terms) + 1, dtype=np.int64),
+        share=share,
+        share_without=float((label[without].sum() + share) / (without.sum() + 1)),
     )
-    without = n - len(examples)
-    index.share_without = (toxic - index.toxic.sum() + index.share) / (without + 1)
-    if examples:
-        vectors = [index.vector(e["counts"]) for e in examples]
-        term = np.concatenate([t for t, _ in vectors])
-        weight = np.concatenate([w for _, w in vectors])
-        owner = np.repeat(np.arange(len(examples)), [len(t) for t, _ in vectors])
-        order = np.lexsort((owner, term))
-        term, index.weights, index.owners = term[order], weight[order], owner[order]
-        np.maximum.at(index.block_max, (term, index.owners // BLOCK), index.weights)
-        place = term * (blocks + 1) + index.owners // BLOCK
-        grid = np.arange(len(terms))[:, None] * (blocks + 1) + np.arange(blocks + 1)[None, :]
-        index.starts = np.searchsorted(place, grid)
+    index.row[frequent] = np.arange(len(frequent))
+    weight = np.concatenate([np.empty(0), *(index.vector(t, c) for t, c in found if len(t))]).astype(np.float32)
+    common = index.row[term] >= 0
+    index.dense[index.row[term[common]], owner[common]] = weight[common]
+    term, owner, weight = term[~common], owner[~common], weight[~common]
+    order = np.argsort(term, kind="stable")
+    index.owners, index.weights = owner[order], weight[order]
+    index.starts[1:] = np.cumsum(np.bincount(term, minlength=len(terms)))
     return index
 
 
@@ -214,33 +234,39 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Exam
     texts = stored(documents.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"]), "toxicity-examples")
     by_label = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
     toxic, clean = by_label.get(1, 0), by_label.get(0, 0)
-    terms = _telling_terms(texts, toxic, clean) if toxic else []
-    places = {term: i for i, term in enumerate(terms)}
+    weights = _weighted_terms(texts, toxic, clean) if toxic else {}
+    hashes, first = np.unique(np.array([_hash(term) for term in weights], dtype=np.uint64), return_index=True)
+    extra = np.array(list(weights.values()), dtype=float)[first]
+    shared = documents.sparkSession.sparkContext.broadcast(hashes)
 
-    @F.arrow_udf("map<int,int>")
-    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = _term_counter(places)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = _term_counter(shared.value)
         for batch in batches:
-            yield pa.array([list(count(text.as_py()).items()) for text in batch], type=pa.map_(pa.int32(), pa.int32()))
+            found = [count(text.as_py()) for text in batch["text"]]
+            packed = [pa.array([part[k].astype(np.int32).tobytes() for part in found], type=pa.binary()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], *packed], ["doc_id", "toxic", "terms", "counts"])
 
-    examples = texts.select("doc_id", "toxic", counted("text").alias("counts")).where(F.size("counts") > 0).collect()
-    return _index(terms, examples, toxic, clean)
+    examples = texts.select(F.col("doc_id").cast("long"), "toxic", "text")
+    examples = examples.mapInArrow(counted, "doc_id long, toxic int, terms binary, counts binary").toArrow()
+    return _index(hashes, extra, examples, toxic, clean)
 
 
 def toxicity(spark: SparkSession, index: ExampleIndex, text: str | Column) -> Column:
     """Score of a text (0 to 1) and the ids of the examples it rests on.
 
-    A text without any telling term, such as an empty or NULL one, gets the
-    share of toxic examples among those without such terms.
+    A text without any word of the examples, such as an empty or NULL one, gets
+    the share of toxic examples among those without words.
     """
     shared = spark.sparkContext.broadcast(index)
 
     @F.arrow_udf("struct<score:double,evidence:array<bigint>>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = shared.value
-        count, known = _term_counter(index.terms), _Known(lambda counts: index.score(dict(counts)))
+        count = _term_counter(index.terms)
         for batch in batches:
-            found = [known[tuple(sorted(count(text.as_py()).items()))] for text in batch]
+            found = []
+            for at in range(0, len(batch), GROUP):
+                found += index.score([count(text.as_py()) for text in batch[at : at + GROUP]])
             yield pa.StructArray.from_arrays(
                 [
                     pa.array([score for score, _ in found], type=pa.float64()),

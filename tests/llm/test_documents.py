@@ -158,6 +158,16 @@ def test_toxic_documents_are_found_by_their_words(spark):
     assert kept == {i for i in range(301) if i % 4 or i == 300}
 
 
+def test_a_copy_of_a_toxic_example_is_found_though_its_words_are_rare(spark):
+    # Insults and labels are made up for the test; each insult stands in one example only.
+    text = lambda i: prose(i, 30) + (f" you wretch{'abcdefghij'[i // 20]}" if i % 20 == 0 else "")
+    rows = [(i, text(i)) for i in range(200)] + [(1000 + i, text(i)) for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 20 == 0)) for i in range(200)], "doc_id long, toxic int")
+    kept = {r["doc_id"] for r in toxicity.without_toxic(documents, labels).collect()}
+    assert kept == {i for i, _ in rows if i % 20}
+
+
 def test_language_model_counts_exactly_and_beats_them(spark):
     draw = random.Random(5)
     sides = [[f"{side}{n}a{side}" for n in range(60)] for side in "lr"]
