@@ -117,16 +117,11 @@ def _hash(term: bytes) -> int:
 
 def _term_counter(terms: np.ndarray):
     """Finds the places in ``terms`` (sorted hashes) that a text has, and how often."""
-
-    def find(word: bytes) -> tuple[int, ...]:
-        hashes = np.array([_hash(term) for term in terms_of(word)], dtype=np.uint64)
-        at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
-        return tuple(at[terms[at] == hashes].tolist()) if len(terms) else ()
-
-    known = _Known(find)
+    places = {term: at for at, term in enumerate(terms.tolist())}
+    known = _Known(lambda word: tuple(places[h] for h in map(_hash, terms_of(word)) if h in places))
 
     def count(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        found = [t for places in map(known.__getitem__, _lower_words(text)) for t in places]
+        found = [t for held in map(known.__getitem__, _lower_words(text)) for t in held]
         return np.unique(np.array(found, dtype=np.int64), return_counts=True)
 
     return count
