@@ -23,7 +23,7 @@ def assign_keys(
     df: DataFrame,
     order: Sequence[Column | str],
     key: str,
-    start: int = 1,
+    start: int | Column = 1,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``key``: ``start``, ``start + 1``, ... in ``order``, without gaps.
@@ -47,12 +47,11 @@ def assign_keys(
         .checkpoint()
     )
     counts = ranged.groupBy("_part").count().orderBy("_part").collect()
-    offsets, running = [], start
+    offsets, running = [0] * (counts[-1]["_part"] + 1 if counts else 1), 0
     for row in counts:
-        offsets.append((row["_part"], running))
+        offsets[row["_part"]] = running
         running += row["count"]
-    offset_map = F.create_map(*[F.lit(x) for pair in offsets for x in pair]) if offsets else None
-    if offset_map is None:
-        return ranged.drop("_part", "_mono").withColumn(key, F.lit(None).cast("long"))
+    first = start if isinstance(start, Column) else F.lit(start)
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
-    return ranged.withColumn(key, (offset_map[F.col("_part")] + position).cast("long")).drop("_part", "_mono")
+    offset = F.lit(offsets)[F.col("_part")]
+    return ranged.withColumn(key, (first + offset + position).cast("long")).drop("_part", "_mono")

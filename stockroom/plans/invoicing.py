@@ -64,12 +64,15 @@ def invoice_documents_export(spark: SparkSession, root: str) -> DataFrame:
 def daily_documents(spark: SparkSession, root: str, customer_id: int) -> DataFrame:
     """(invoice_date, table_value) for each date the customer was invoiced.
 
-    A day's document holds every invoice of that date with its lines.
+    A day's document holds every invoice of that date with its lines; ``[]``
+    when none of them has lines.
     """
     s = Store.load(spark, root)
     dates = s.invoices.where(F.col("customer_id") == customer_id).select("invoice_date").distinct()
-    objects = invoice_objects(s).join(dates, "invoice_date", "left_semi")
-    return objects.groupBy("invoice_date").agg(F.to_json(F.collect_list("doc"), EXACT_TIMES).alias("table_value"))
+    objects = invoice_objects(s).select("invoice_date", "doc")
+    return dates.join(objects, "invoice_date", "left").groupBy("invoice_date").agg(
+        F.to_json(F.collect_list("doc"), EXACT_TIMES).alias("table_value")
+    )
 
 
 def append_daily_invoice_documents(
@@ -77,8 +80,8 @@ def append_daily_invoice_documents(
 ) -> DataFrame:
     """Append the customer's daily documents to ``table``, numbered after its last id."""
     create_table(spark, table, DOCUMENTS)
-    current = read_table(spark, table, DOCUMENTS).agg(F.max("id").alias("m")).first()["m"] or 0
-    docs = assign_keys(daily_documents(spark, root, customer_id), ["invoice_date"], "id", start=current + 1)
+    next_id = read_table(spark, table, DOCUMENTS).agg(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
+    docs = assign_keys(daily_documents(spark, root, customer_id), ["invoice_date"], "id", start=next_id)
     rows = docs.select(
         F.col("id").cast("int").alias("id"),
         F.col("invoice_date").cast("timestamp_ntz").alias("del_date"),

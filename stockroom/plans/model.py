@@ -15,6 +15,7 @@ report and prunes the columns it does not use.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,14 +29,15 @@ from stockroom.sources.catalog import Catalog
 class Store:
     """Resolved entities of one store extract."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, until: dt.datetime | None = None):
         self.spark = spark
         self.root = root
-        self.raw = Catalog(spark, root)
+        self.raw = Catalog(spark, root, until)
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str) -> Store:
-        return cls(spark, root)
+    def load(cls, spark: SparkSession, root: str, until: dt.datetime | None = None) -> Store:
+        """The store as now, or as it was known before ``until``."""
+        return cls(spark, root, until)
 
     # Versioned facts -------------------------------------------------
     @cached_property

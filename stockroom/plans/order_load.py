@@ -6,16 +6,21 @@ meet the finished orders, so the largest table takes part in two joins only.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stockroom.functions.dates import month_start
 from stockroom.functions.numeric import TOTAL, gross_amount, net_amount, priced_total, tax_amount
 from stockroom.operators.versions import latest_version
 from stockroom.plans.model import Store
-from stockroom.plans.warehouse import MAX_DESCRIPTION, write_dimensions
+from stockroom.plans.warehouse import MAX_DESCRIPTION, dimension, write_dimensions
 from stockroom.session import new_work_dir
+from stockroom.sinks.partitioned import PartitionedTable
 from stockroom.sinks.tables import overwrite_table
 from stockroom.sinks.versioned import VersionedTable
 
@@ -58,17 +63,14 @@ def _orders_with_keys(s: Store, dims: dict[str, DataFrame]) -> DataFrame:
     return latest_version(orders, "order_id", "city_valid_from")
 
 
-def load_order_lines(spark: SparkSession, root: str, warehouse: str, lineage: int = 8) -> DataFrame:
-    """Stage all order lines with their keys and publish each once to the fact table.
-
-    Lines staged again replace their facts.  Lines with descriptions over 100
-    characters are left out and their number is logged.
-    """
-    s = Store.load(spark, root)
-    dims = write_dimensions(spark, root, warehouse)
+def _line_rows(s: Store, dims: dict[str, DataFrame], lineage: int) -> DataFrame:
+    """Every line of an existing order with its keys and amounts, and when the line was last edited."""
     q, p, r = "quantity", "unit_price", "tax_rate"
-    lines = s.order_lines.select("order_line_id", "order_id", "stock_item_id", "description", "package_type", q, p, r)
-    rows = (
+    lines = s.order_lines.select(
+        "order_line_id", "order_id", "stock_item_id", "description", "package_type", q, p, r,
+        F.col("last_edited_when").alias("line_edited_when"),
+    )
+    return (
         lines.join(_orders_with_keys(s, dims), "order_id")
         .join(dims["stock_item"].select("stock_item_id", "stock_item_key"), "stock_item_id", "left")
         .select(
@@ -82,20 +84,103 @@ def load_order_lines(spark: SparkSession, root: str, warehouse: str, lineage: in
             gross_amount(q, p, r).alias("total_including_tax"),
             F.lit(lineage).cast("int").alias("lineage_key"),
             "city_id", "city_valid_from", "customer_id", "customer_valid_from",
-            "stock_item_id", "salesperson_id", "picker_id", "last_modified_when",
+            "stock_item_id", "salesperson_id", "picker_id", "last_modified_when", "line_edited_when",
         )
     )
+
+
+def _stage(rows: DataFrame, location: str) -> DataFrame:
+    """Replace the staging table by the rows whose descriptions fit; log how many don't."""
     too_long = F.coalesce(F.char_length("description") > MAX_DESCRIPTION, F.lit(False))
     seen = Observation("order lines")
     kept = rows.observe(seen, F.count_if(too_long).alias("left_out")).where(~too_long)
-    staged = overwrite_table(kept, f"{warehouse}/order_line_staging")
+    staged = overwrite_table(kept, location)
     if seen.get["left_out"]:
         log.warning("order lines: %d left out for descriptions over %d characters", seen.get["left_out"], MAX_DESCRIPTION)
+    return staged
+
+
+def load_order_lines(spark: SparkSession, root: str, warehouse: str, lineage: int = 8) -> DataFrame:
+    """Stage all order lines with their keys and publish each once to the fact table.
+
+    Lines staged again replace their facts.  Lines with descriptions over 100
+    characters are left out and their number is logged.
+    """
+    s = Store.load(spark, root)
+    rows = _line_rows(s, write_dimensions(s, warehouse), lineage).drop("line_edited_when")
+    staged = _stage(rows, f"{warehouse}/order_line_staging")
     facts = VersionedTable(spark, f"{warehouse}/order_line_facts", staged.schema)
     facts.commit(facts.read().join(staged, "order_line_id", "left_anti").unionByName(staged))
     return facts.read()
 
 
+def order_facts(spark: SparkSession, warehouse: str, lines: T.StructType) -> PartitionedTable:
+    """The fact table that repeated loads keep, partitioned by the month of the order date."""
+    schema = T.StructType([*lines.fields, T.StructField("order_month", T.DateType())])
+    return PartitionedTable(spark, f"{warehouse}/order_facts", schema, "order_month")
+
+
+def load_order_changes(s: Store, warehouse: str, lineage: int) -> PartitionedTable:
+    """Publish what changed since the last load into ``warehouse`` under ``lineage``.
+
+    New members join the dimensions; the others keep their keys.  A line goes
+    to the fact table when it or its order is new or was edited, and takes the
+    place of its earlier fact.  A fact whose line was not edited keeps its
+    lineage, also when the customer or city version of its order date became
+    known later.  Loading the same rows again changes nothing.
+    """
+    dims = write_dimensions(s, warehouse)
+    staged = _stage(_line_rows(s, dims, lineage), f"{warehouse}/order_line_staging")
+    facts = order_facts(s.spark, warehouse, staged.schema)
+    looked_up = ["customer_key", "city_key", "stock_item_key", "salesperson_key", "picker_key"]
+    edits = ["last_modified_when", "line_edited_when"]
+
+    def state(names: list[str]) -> Column:
+        return F.struct(*names)
+
+    before = facts.read().select(
+        "order_line_id", state(edits).alias("old_edits"), state(looked_up).alias("old_keys"), F.col("lineage_key").alias("old_lineage")
+    )
+    same_edits = state(edits).eqNullSafe(F.col("old_edits"))
+    compared = staged.join(before, "order_line_id", "left")
+    changed = compared.where(~(same_edits & state(looked_up).eqNullSafe(F.col("old_keys")))).select(
+        *[c for c in staged.columns if c != "lineage_key"],
+        F.when(same_edits, F.col("old_lineage")).otherwise(F.col("lineage_key")).alias("lineage_key"),
+        month_start("order_date_key").alias("order_month"),
+    )
+    gone = before.join(staged, "order_line_id", "left_anti").select("order_line_id")
+    facts.upsert(overwrite_table(changed, f"{warehouse}/order_line_changes"), "order_line_id", gone.checkpoint())
+    return facts
+
+
+REPEATED_LOADS = ((8, dt.datetime(2015, 1, 1)), (9, dt.datetime(2016, 1, 1)), (10, None))
+
+
+def warehouse_repeated_load(spark: SparkSession, root: str, loads: Sequence[tuple] = REPEATED_LOADS) -> DataFrame:
+    """Facts after several loads of a growing store, with the members that their keys name.
+
+    ``loads`` holds a lineage and the instant up to which rows were known (None: all).
+    """
+    warehouse = new_work_dir(spark, "warehouse")
+    for lineage, until in loads:
+        s = Store.load(spark, root, until)
+        facts = load_order_changes(s, warehouse, lineage)
+
+    def members(name: str) -> DataFrame:
+        columns = [f"{name}_key", f"{name}_id", F.col("valid_from").alias(f"{name}_valid_from")]
+        return dimension(s, name, f"{warehouse}/{name}_dimension").read().select(*columns)
+
+    rows = facts.read().select("order_line_id", "lineage_key", "customer_key", "city_key", "quantity", "total_excluding_tax")
+    return (
+        rows.join(members("customer"), "customer_key", "left")
+        .join(members("city"), "city_key", "left")
+        .select(
+            "order_line_id", "lineage_key", "customer_key", "customer_id", "customer_valid_from",
+            "city_key", "city_id", "city_valid_from", "quantity", "total_excluding_tax",
+        )
+    )
+
+
 def warehouse_order_load(spark: SparkSession, root: str, lineage: int = 8) -> DataFrame:
     """Order lines loaded into a fresh warehouse folder."""
     return load_order_lines(spark, root, new_work_dir(spark, "warehouse"), lineage)
@@ -109,8 +194,9 @@ def warehouse_sales_report(spark: SparkSession, root: str) -> DataFrame:
     """
     warehouse = new_work_dir(spark, "warehouse")
     facts = load_order_lines(spark, root, warehouse)
-    cities = spark.read.parquet(f"{warehouse}/city_dimension").select("city_key", "sales_territory")
-    customers = spark.read.parquet(f"{warehouse}/customer_dimension").select("customer_key", "customer_category")
+    s = Store.load(spark, root)
+    cities = dimension(s, "city", f"{warehouse}/city_dimension").read().select("city_key", "sales_territory")
+    customers = dimension(s, "customer", f"{warehouse}/customer_dimension").read().select("customer_key", "customer_category")
     totals = facts.groupBy("city_key", "customer_key", F.year("order_date_key").alias("year")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("total_excluding_tax").alias("net")
     )

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockroom.functions.dates import as_date
+from stockroom.functions.dates import as_date, month_start
 from stockroom.operators.graph import resolve_roots
 from stockroom.plans.common import order_totals
 from stockroom.plans.model import Store
 from stockroom.session import new_work_dir
+from stockroom.sinks.partitioned import PartitionedTable
 from stockroom.sinks.tables import LoadOutcome, append_rows, create_table, read_table
 
 log = logging.getLogger(__name__)
@@ -185,6 +186,50 @@ def backfill_daily_order_totals(
     return loaded_totals(spark, target)
 
 
+ORDER_TOTALS = T.StructType(
+    [
+        T.StructField("order_id", T.LongType(), True),
+        T.StructField("order_date", T.DateType(), True),
+        T.StructField("total", T.DecimalType(38, 2), True),
+        T.StructField("customer_id", T.LongType(), True),
+        T.StructField("order_month", T.DateType(), True),
+    ]
+)
+
+
+def stored_order_totals(spark: SparkSession, path: str) -> PartitionedTable:
+    """The table of order totals at ``path``, partitioned by the month of the order date."""
+    return PartitionedTable(spark, path, ORDER_TOTALS, "order_month")
+
+
+def store_order_totals(spark: SparkSession, root: str, path: str) -> PartitionedTable:
+    """Write the totals of all orders that have lines, in place of earlier ones of the same orders."""
+    s = Store.load(spark, root)
+    table = stored_order_totals(spark, path)
+    totals = orders_with_totals(s.orders, s.order_lines).withColumn("order_month", month_start("order_date"))
+    table.upsert(totals.checkpoint(), "order_id")
+    return table
+
+
+def purge_order_totals(table: PartitionedTable, day) -> set:
+    """Delete the orders dated before ``day``; returns the months that were rewritten.
+
+    The months also bound the search, so later ones are not even opened.
+    """
+    first = as_date(day)
+    early = (F.col("order_date") < F.lit(first)) & (F.col("order_month") <= F.lit(first))
+    months = table.delete_where(early)
+    log.info("order totals before %s deleted from %d months", first, len(months))
+    return months
+
+
+def order_totals_purge(spark: SparkSession, root: str, day="2014-01-01") -> DataFrame:
+    """A fresh table of all order totals after the orders before ``day`` were deleted from it."""
+    table = store_order_totals(spark, root, new_work_dir(spark, "order_totals"))
+    purge_order_totals(table, day)
+    return table.read().drop("order_month")
+
+
 def backorder_chains(spark: SparkSession, root: str) -> DataFrame:
     """For each order, the first order of its backorder chain and its depth."""
     s = Store.load(spark, root)

@@ -22,7 +22,9 @@ from stockroom.operators.joins import explode_either
 from stockroom.operators.keys import assign_keys
 from stockroom.plans.model import Store
 from stockroom.session import new_work_dir
+from stockroom.sinks.keys import keep_keys
 from stockroom.sinks.tables import append_rows, create_table, overwrite_table, read_table
+from stockroom.sinks.versioned import VersionedTable
 from stockroom.sources.schemas import COUNTRIES
 
 log = logging.getLogger(__name__)
@@ -50,11 +52,6 @@ STAGING = T.StructType(
 FACT_COLUMNS = STAGING.names[:18]
 
 
-def _write_dimension(df: DataFrame, natural_key: list[str], key: str, location: str) -> DataFrame:
-    keyed = assign_keys(df, natural_key, key)
-    return overwrite_table(keyed.select(key, *df.columns), location)
-
-
 def city_dimension_rows(s: Store) -> DataFrame:
     countries = s.countries.select("country_id", "country_name", "continent", "region", "subregion")
     versions = s.city_history.dropDuplicates(["city_id", "valid_from"])
@@ -111,33 +108,48 @@ DIMENSIONS = {
 }
 
 
-def write_dimension(spark: SparkSession, root: str, name: str, location: str) -> DataFrame:
-    rows, natural_key, key = DIMENSIONS[name]
-    return _write_dimension(rows(Store.load(spark, root)), natural_key, key, location)
+def dimension(s: Store, name: str, location: str) -> VersionedTable:
+    """The dimension table ``name`` at ``location``."""
+    rows, _, key = DIMENSIONS[name]
+    return VersionedTable(s.spark, location, T.StructType([T.StructField(key, T.LongType()), *rows(s).schema.fields]))
+
+
+def write_dimension(s: Store, name: str, location: str) -> DataFrame:
+    """Bring a dimension up to date with the store; a member's key never changes.
+
+    Members that the store no longer has stay as they were, since facts may name them.
+    """
+    make_rows, natural_key, key = DIMENSIONS[name]
+    rows = make_rows(s)
+    keys = keep_keys(rows, natural_key, key, f"{location}/keys")
+    table = dimension(s, name, location)
+    gone = table.read().join(rows.select(*natural_key), natural_key, "left_anti")
+    table.commit(rows.join(keys, natural_key).select(key, *rows.columns).unionByName(gone))
+    return table.read()
 
 
-def write_dimensions(spark: SparkSession, root: str, warehouse: str) -> dict[str, DataFrame]:
-    return {name: write_dimension(spark, root, name, f"{warehouse}/{name}_dimension") for name in DIMENSIONS}
+def write_dimensions(s: Store, warehouse: str) -> dict[str, DataFrame]:
+    return {name: write_dimension(s, name, f"{warehouse}/{name}_dimension") for name in DIMENSIONS}
 
 
 def city_dimension(spark: SparkSession, root: str) -> DataFrame:
     """City dimension written to a fresh warehouse folder."""
-    return write_dimension(spark, root, "city", new_work_dir(spark, "city_dimension"))
+    return write_dimension(Store.load(spark, root), "city", new_work_dir(spark, "city_dimension"))
 
 
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Customer dimension written to a fresh warehouse folder."""
-    return write_dimension(spark, root, "customer", new_work_dir(spark, "customer_dimension"))
+    return write_dimension(Store.load(spark, root), "customer", new_work_dir(spark, "customer_dimension"))
 
 
 def employee_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Employee dimension written to a fresh warehouse folder."""
-    return write_dimension(spark, root, "employee", new_work_dir(spark, "employee_dimension"))
+    return write_dimension(Store.load(spark, root), "employee", new_work_dir(spark, "employee_dimension"))
 
 
 def stock_item_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Stock item dimension written to a fresh warehouse folder."""
-    return write_dimension(spark, root, "stock_item", new_work_dir(spark, "stock_item_dimension"))
+    return write_dimension(Store.load(spark, root), "stock_item", new_work_dir(spark, "stock_item_dimension"))
 
 
 def write_origin_dimension(spark: SparkSession, root: str, location: str) -> DataFrame:
@@ -226,7 +238,7 @@ def load_order_staging(
 ) -> DataFrame:
     """Replace the staging table under ``warehouse`` with this lineage's lines."""
     s = Store.load(spark, root)
-    dims = write_dimensions(spark, root, warehouse)
+    dims = write_dimensions(s, warehouse)
     rows = staging_rows(s, dims, lineage).checkpoint()
     too_long = F.coalesce(F.char_length("description") > MAX_DESCRIPTION, F.lit(False))
     left_out = rows.where(too_long).count()

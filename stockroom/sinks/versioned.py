@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockroom.sinks.tables import table_exists
+LOG = T.StructType([T.StructField("version", T.LongType()), T.StructField("folder", T.StringType())])
 
 
 class VersionedTable:
@@ -25,20 +26,26 @@ class VersionedTable:
         self.schema = schema
         self._log = f"{path}/versions"
 
-    def _folder(self, version: int) -> str:
-        return self.spark.read.parquet(self._log).where(F.col("version") == version).first()["folder"]
+    def _newest(self, version: int | None = None) -> Row | None:
+        """Number and folder of the newest version, or of ``version``; None if there is none."""
+        try:
+            log = self.spark.read.schema(LOG).parquet(self._log)
+        except AnalysisException:
+            return None
+        if version is not None:
+            log = log.where(F.col("version") == version)
+        return log.agg(F.max(F.struct("version", "folder")).alias("entry")).first()["entry"]
 
     def current_version(self) -> int:
         """Number of the newest version; 0 before the first."""
-        if not table_exists(self.spark, self._log):
-            return 0
-        return self.spark.read.parquet(self._log).agg(F.max("version")).first()[0] or 0
+        entry = self._newest()
+        return entry["version"] if entry else 0
 
     def read(self, version: int | None = None) -> DataFrame:
-        version = self.current_version() if version is None else version
-        if version == 0:
+        entry = None if version == 0 else self._newest(version)
+        if entry is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{self._folder(version)}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{entry['folder']}")
 
     def commit(self, df: DataFrame) -> int:
         """Publish ``df`` as the next version and return its number."""
