@@ -79,7 +79,7 @@ def test_quality_counts_and_bands(spark):
     good = [prose(rng, 150) for _ in range(150)]
     # Invented junk: symbols between words, and letters strewn at random.
     soup = [" ".join(f"{w}$%&" for w in prose(rng, 150).split()) for _ in range(5)]
-    noise = ["".join(rng.choice(list("qxzjkvwy  "), 800)) for _ in range(5)]
+    noise = [" ".join("".join(rng.choice(list("qxzjkvwy"), 5)) for _ in range(150)) for _ in range(5)]
     odd = [None, "", "short text", "same line here\nsame line here\n\n\n x", "eight words that come back again and again " * 9, "　 \x85 a\x0bb " * 12, "z" * 30_000]
     texts = [*good, *soup, *noise, *odd]
     docs = spark.createDataFrame([(i, None if i % 2 else "en", t) for i, t in enumerate(texts)], "doc_id bigint, lang string, text string")
