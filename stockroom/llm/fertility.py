@@ -123,16 +123,18 @@ LEAST = {"chars_per_token": 0.02, "token_entropy": 0.05, "spelled_share": 0.01}
 def bands(measures: DataFrame) -> DataFrame:
     """Median and spread of each measure by ``language`` and ``length`` (the power of two below the number of words).
 
-    Texts that measure alike, as copies do, count once.
+    Texts that measure alike, as copies do, count once.  The bands are
+    written down, so that Spark knows how small they are when it joins them.
     """
     groups = ["language", "length"]
     once = measures.select(*groups, *MEASURES).distinct()
     middles = once.groupBy(*groups).agg(*[F.percentile_approx(m, 0.5, 10_000).alias(f"{m}_middle") for m in MEASURES])
+    middles = stored(middles, "measure-medians")
     off = once.join(middles, groups).groupBy(*groups).agg(
         *[F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_middle")), 0.5, 10_000).alias(m) for m in MEASURES]
     )
     spreads = off.select(*groups, *[F.greatest(F.col(m) * TO_DEVIATION, F.lit(LEAST[m])).alias(f"{m}_spread") for m in MEASURES])
-    return middles.join(spreads, groups)
+    return stored(middles.join(spreads, groups), "measure-bands")
 
 
 def with_verdicts(
