@@ -39,6 +39,16 @@ def invoice_objects(s: Store) -> DataFrame:
     )
 
 
+def invoice_json(s: Store) -> DataFrame:
+    """(invoice_id, document) of every invoice; ``il`` is empty for one without lines."""
+    columns = s.invoice_lines.columns
+    nested = s.invoice_lines.groupBy("invoice_id").agg(F.collect_list(F.struct(*columns)).alias("il"))
+    invoices = s.invoices
+    lines = F.coalesce("il", F.array().cast(nested.schema["il"].dataType)).alias("il")
+    doc = F.struct(*[invoices[c] for c in invoices.columns], lines)
+    return invoices.join(nested, "invoice_id", "left").select("invoice_id", F.to_json(doc, EXACT_TIMES).alias("document"))
+
+
 def invoice_documents(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document per invoice with its lines nested under ``il``."""
     objects = invoice_objects(Store.load(spark, root))

@@ -34,7 +34,7 @@ class PartitionedTable:
         writer = rows.hint("rebalance", self.partition).write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition).parquet(self.path)
 
-    def _values(self, rows: DataFrame) -> set:
+    def partitions_of(self, rows: DataFrame) -> set:
         """Partitions that hold any of ``rows``."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
@@ -45,9 +45,9 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def _replace(self, values: set, rows: DataFrame) -> None:
-        """Let ``rows`` be all that the partitions ``values`` hold."""
-        filled = self._values(rows)
+    def replace(self, values: set, rows: DataFrame) -> None:
+        """Let ``rows`` be all that the partitions ``values`` hold; they must not lie in others."""
+        filled = self.partitions_of(rows)
         if filled:
             self._write(rows, "overwrite")
         stored = T.StructType([f for f in self.schema.fields if f.name != self.partition])
@@ -60,9 +60,9 @@ class PartitionedTable:
 
         Returns the partitions that were rewritten.
         """
-        touched = self._values(self.read().where(condition))
+        touched = self.partitions_of(self.read().where(condition))
         if touched:
-            self._replace(touched, self.read().where(self._in(touched) & ~F.coalesce(condition, F.lit(False))))
+            self.replace(touched, self.read().where(self._in(touched) & ~F.coalesce(condition, F.lit(False))))
         return touched
 
     def upsert(self, rows: DataFrame, key: str, gone: DataFrame | None = None) -> set:
@@ -72,8 +72,8 @@ class PartitionedTable:
         table.  Returns the partitions that were rewritten.
         """
         keys = rows.select(key) if gone is None else rows.select(key).unionByName(gone.select(key))
-        touched = self._values(self.read().join(keys, key, "left_semi")) | self._values(rows)
+        touched = self.partitions_of(self.read().join(keys, key, "left_semi")) | self.partitions_of(rows)
         if touched:
             kept = self.read().where(self._in(touched)).join(keys, key, "left_anti")
-            self._replace(touched, kept.unionByName(rows.select(*self.schema.names)))
+            self.replace(touched, kept.unionByName(rows.select(*self.schema.names)))
         return touched
