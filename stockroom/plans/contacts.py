@@ -9,6 +9,8 @@ from stockroom.functions.text import same_text
 from stockroom.operators.graph import resolve_roots
 from stockroom.operators.joins import explode_either
 from stockroom.plans.model import Store
+from stockroom.session import new_work_dir
+from stockroom.sinks.tables import overwrite_table
 
 DIRECTORY_COLUMNS = ["full_name", "fax_number", "phone_number", "company_phone", "company_fax"]
 
@@ -104,3 +106,48 @@ def bill_to_roots(spark: SparkSession, root: str) -> DataFrame:
         F.col("root").alias("root_customer_id"),
         "depth",
     )
+
+
+# Letter case and trailing spaces make no difference, accents do.
+SAME_NAME = "UTF8_LCASE_RTRIM"
+
+
+def write_contact_ids(s: Store, table: str) -> DataFrame:
+    """Write which contact every person belongs to: person_id, contact_id.
+
+    People with the same name and e-mail address are one contact, named after
+    the smallest person_id.  Without an address a person is a contact alone.
+    """
+    name, email = F.collate("full_name", SAME_NAME).alias("name"), F.collate("email_address", SAME_NAME).alias("email")
+    people = s.people.where(F.col("email_address").isNotNull()).select("person_id", name, email)
+    contacts = people.groupBy("name", "email").agg(F.min("person_id").alias("contact_id"))
+    alone = s.people.where(F.col("email_address").isNull()).select("person_id", F.col("person_id").alias("contact_id"))
+    return overwrite_table(people.join(contacts, ["name", "email"]).select("person_id", "contact_id").unionByName(alone), table)
+
+
+def contacts_of(s: Store, ids: DataFrame) -> DataFrame:
+    """One row for each contact in ``ids`` with the customers and suppliers that name any of its people."""
+    roles = ["primary_contact_person_id", "alternate_contact_person_id"]
+
+    def companies(table: DataFrame, key: str, name: str) -> DataFrame:
+        named = explode_either(table.select(key, *roles), roles, "person_id").join(ids, "person_id")
+        return named.select("contact_id", key).distinct().groupBy("contact_id").agg(F.count(F.lit(1)).alias(name))
+
+    newest = F.when(F.col("phone_number").isNotNull(), F.struct("valid_from", -F.col("person_id")))
+    merged = s.people.join(ids, "person_id").groupBy("contact_id").agg(
+        F.min_by("full_name", "person_id").alias("full_name"),
+        F.count(F.lit(1)).alias("people"),
+        F.max_by("phone_number", newest).alias("phone_number"),
+        F.bool_or("is_employee").alias("is_employee"),
+    )
+    return (
+        merged.join(companies(s.customers, "customer_id", "customers"), "contact_id", "left")
+        .join(companies(s.suppliers, "supplier_id", "suppliers"), "contact_id", "left")
+        .select(*merged.columns, *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("customers", "suppliers")])
+    )
+
+
+def merged_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """People registered more than once as one contact each, after writing whom each person belongs to."""
+    s = Store.load(spark, root)
+    return contacts_of(s, write_contact_ids(s, new_work_dir(spark, "contact_ids")))

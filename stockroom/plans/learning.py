@@ -30,17 +30,16 @@ def holdout(col: str) -> F.Column:
 
 
 def delivery_examples(s: Store) -> DataFrame:
-    """One row per delivered invoice: features and days from order to delivery."""
+    """One row per invoice: features and days from order to delivery, NULL while that is unknown."""
     orders = s.orders.select("order_id", "order_date", "expected_delivery_date")
     geography = s.customers.select("customer_id", "delivery_city_id").join(
         s.cities.select(F.col("city_id").alias("delivery_city_id"), "state_province_id", "sales_territory"),
         "delivery_city_id",
     )
     return (
-        s.invoices.where(F.col("confirmed_delivery_time").isNotNull())
-        .select("invoice_id", "order_id", "customer_id", "delivery_method", "confirmed_delivery_time")
-        .join(orders.where(F.col("order_date").isNotNull()), "order_id")
-        .join(geography, "customer_id")
+        s.invoices.select("invoice_id", "order_id", "customer_id", "delivery_method", "confirmed_delivery_time")
+        .join(orders, "order_id", "left")
+        .join(geography, "customer_id", "left")
         .select(
             "invoice_id",
             F.col("state_province_id").cast("string").alias("state"),
@@ -69,23 +68,28 @@ def delivery_pipeline() -> Pipeline:
 
 
 def delivery_days_model(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out invoices with actual and predicted delivery days.
+    """Predicted delivery days of every invoice, beside the actual ones where it was delivered.
 
-    The model is fitted on the other invoices; comparing ``predicted_days``
-    with ``actual_days`` measures its accuracy.
+    The model is fitted on delivered invoices that are not ``held_out``;
+    comparing ``predicted_days`` with ``actual_days`` on the others measures
+    its accuracy.
     """
-    examples = delivery_examples(Store.load(spark, root)).checkpoint()
-    model = delivery_pipeline().fit(examples.where(~holdout("invoice_id")))
-    scored = model.transform(examples.where(holdout("invoice_id")))
-    return scored.select(
+    examples = delivery_examples(Store.load(spark, root)).withColumn("held_out", holdout("invoice_id")).checkpoint()
+    model = delivery_pipeline().fit(examples.where(~F.col("held_out") & F.col("label").isNotNull()))
+    return model.transform(examples).select(
         "invoice_id",
+        "held_out",
         F.col("label").cast("int").alias("actual_days"),
         F.col("prediction").alias("predicted_days"),
     )
 
 
-def customer_features(s: Store, as_of: dt.date) -> DataFrame:
-    """Order history features of each customer with orders before ``as_of``."""
+def customer_features(s: Store, as_of: dt.date, ordered: bool = True) -> DataFrame:
+    """Order history features of each customer with orders before ``as_of``.
+
+    Without ``ordered`` all customers are listed; for one without orders,
+    days count from the opening of the account.
+    """
     cut = F.lit(as_of)
     per_order = order_totals(s.order_lines).select("order_id", "line_count", "net")
     history = (
@@ -101,13 +105,15 @@ def customer_features(s: Store, as_of: dt.date) -> DataFrame:
             F.coalesce(F.sum("net"), F.lit(0)).alias("net"),
         )
     )
-    return history.join(s.customers.select("customer_id"), "customer_id", "left_semi").select(
+    customers = s.customers.select("customer_id", "account_opened_date")
+    number = lambda name: F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+    return customers.join(history, "customer_id", "inner" if ordered else "left").select(
         "customer_id",
-        F.datediff(cut, "last_order").cast("double").alias("recency_days"),
-        F.datediff(cut, "first_order").cast("double").alias("tenure_days"),
-        F.col("orders").cast("double").alias("orders"),
-        F.col("lines").cast("double").alias("lines"),
-        (F.signum("net") * F.log1p(F.abs(F.col("net").cast("double")))).alias("log_net"),
+        F.datediff(cut, F.coalesce("last_order", "account_opened_date")).cast("double").alias("recency_days"),
+        F.datediff(cut, F.coalesce("first_order", "account_opened_date")).cast("double").alias("tenure_days"),
+        number("orders").alias("orders"),
+        number("lines").alias("lines"),
+        (F.signum(number("net")) * F.log1p(F.abs(number("net")))).alias("log_net"),
     )
 
 
@@ -146,8 +152,8 @@ def customer_lapse_scores(
     """Likelihood that each customer has lapsed, scored on current history.
 
     The model learns the lapse rule at past cutoffs from order history
-    before each cutoff; customers are then scored on their history up to
-    ``as_of`` (default: the day after the latest order).
+    before each cutoff; all customers, those without orders included, are then
+    scored on their history up to ``as_of`` (default: the day after the latest order).
     """
     s = Store.load(spark, root)
     training = lapse_training_rows(s, [as_date(c) for c in cutoffs]).checkpoint()
@@ -155,7 +161,7 @@ def customer_lapse_scores(
     if as_of is None:
         last = s.orders.agg(F.max("order_date").alias("d")).first()["d"]
         as_of = (last or dt.date.today()) + dt.timedelta(days=1)
-    current = customer_features(s, as_of_date := as_date(as_of))
+    current = customer_features(s, as_of_date := as_date(as_of), ordered=False)
     scored = model.transform(current)
     return scored.select(
         "customer_id",

@@ -117,7 +117,11 @@ def light_buyers_of_pattern(
 
 def monthly_sales_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Orders, units and net sales per delivery state and calendar month."""
-    s = Store.load(spark, root)
+    return sales_by_state(Store.load(spark, root))
+
+
+def sales_by_state(s: Store) -> DataFrame:
+    """Monthly sales per delivery state of any store, raw or published."""
     per_order = order_totals(s.order_lines)
     orders = (
         s.orders.where(F.col("order_date").isNotNull())

@@ -1,7 +1,13 @@
-WITH o AS (SELECT * FROM sales_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_edited_when DESC) = 1),
-l AS (SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY order_line_id ORDER BY last_edited_when DESC) = 1),
-sold AS (SELECT l.stock_item_id, sum(l.quantity) AS s FROM l JOIN o ON o.order_id = l.order_id JOIN stock_items si ON si.stock_item_id = l.stock_item_id WHERE o.order_date >= DATE '2015-01-01' AND o.order_date < DATE '2016-01-01' GROUP BY 1),
-pur AS (SELECT p.stock_item_id, sum(p.ordered_outers) AS s FROM purchase_order_lines p JOIN stock_items si ON si.stock_item_id = p.stock_item_id
-  WHERE p.order_date >= DATE '2015-01-01' AND p.order_date < DATE '2016-01-01' GROUP BY 1)
-SELECT sold.stock_item_id AS sold_id, CAST(sold.s AS BIGINT) AS sold_quantity, pur.stock_item_id AS purchased_id, CAST(pur.s AS BIGINT) AS purchased_quantity
-FROM sold FULL OUTER JOIN pur ON pur.stock_item_id = sold.stock_item_id WHERE sold.s < pur.s
+-- All quantities in one list; an item needs some of both kinds.
+WITH dated AS (
+  SELECT order_id FROM (SELECT * FROM sales_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_edited_when DESC) = 1)
+  WHERE year(order_date) = 2015),
+quantities AS (
+  SELECT stock_item_id, quantity AS sold, NULL AS purchased
+  FROM (SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY order_line_id ORDER BY last_edited_when DESC) = 1) SEMI JOIN dated USING (order_id)
+  UNION ALL
+  SELECT stock_item_id, NULL, ordered_outers FROM purchase_order_lines WHERE year(order_date) = 2015)
+SELECT stock_item_id AS sold_id, sum(sold)::BIGINT AS sold_quantity, stock_item_id AS purchased_id, sum(purchased)::BIGINT AS purchased_quantity
+FROM quantities SEMI JOIN stock_items USING (stock_item_id)
+GROUP BY stock_item_id
+HAVING sum(sold) < sum(purchased)

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from stockroom.functions.numeric import TOTAL, line_amount
 from stockroom.operators.versions import latest_version
 from stockroom.session import new_work_dir
-from stockroom.sinks.tables import table_exists
 from stockroom.sinks.versioned import VersionedTable
 from stockroom.sources import schemas
 from stockroom.sources.catalog import Catalog, table_path
@@ -121,15 +120,14 @@ def daily_order_totals_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _complete_mode(spark: SparkSession, aggregate: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Run a complete-mode aggregate, each batch replacing the result table."""
+    """Run a complete-mode aggregate, each batch publishing the next version of the result table."""
+    table = VersionedTable(spark, target, aggregate.schema)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        table.commit(batch)
 
     _run(aggregate.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    if not table_exists(spark, target):
-        return spark.createDataFrame([], aggregate.schema)
-    return spark.read.parquet(target)
+    return table.read()
 
 
 def delivered_invoices_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -38,7 +38,9 @@ def test_quantiles_are_terms_near_the_exact_rank(spark, sf001):
 
 
 def test_delivery_model_beats_the_mean_on_held_out_invoices(spark, sf001):
-    scored = learning.delivery_days_model(spark, sf001).collect()
+    every = learning.delivery_days_model(spark, sf001).collect()
+    assert len(every) == Store.load(spark, sf001).invoices.count() and all(r["predicted_days"] is not None for r in every)
+    scored = [r for r in every if r["held_out"] and r["actual_days"] is not None]
     actual = [r["actual_days"] for r in scored]
     mean = sum(actual) / len(actual)
     model_err = sum((r["predicted_days"] - r["actual_days"]) ** 2 for r in scored)
@@ -61,7 +63,7 @@ def test_lapse_scores_rank_held_out_customers(spark, sf001):
         wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
         assert wins / (len(pos) * len(neg)) > 0.5
     scores = learning.customer_lapse_scores(spark, sf001).collect()
-    assert scores and all(0.0 <= r["lapse_score"] <= 1.0 for r in scores)
+    assert len(scores) == s.customers.count() and all(0.0 <= r["lapse_score"] <= 1.0 for r in scores)
 
 
 def plan_text(df) -> str:
