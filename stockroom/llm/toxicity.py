@@ -47,19 +47,6 @@ def terms_of(word: bytes) -> set[bytes]:
     return {core, *(text[:n].encode() + b"*" for n in BEGINNINGS if len(text) > n)} - {b""}
 
 
-class _Known(dict):
-    """What ``find`` makes of a word, remembered for the most recent words."""
-
-    def __init__(self, find):
-        self.find = find
-
-    def __missing__(self, word: bytes):
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = found = self.find(word)
-        return found
-
-
 def _lower_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
@@ -116,12 +103,30 @@ def _hash(term: bytes) -> int:
 
 
 def _term_counter(terms: np.ndarray):
-    """Finds the places in ``terms`` (sorted hashes) that a text has, and how often."""
-    places = {term: at for at, term in enumerate(terms.tolist())}
-    known = _Known(lambda word: tuple(places[h] for h in map(_hash, terms_of(word)) if h in places))
+    """Finds the places in ``terms`` (sorted hashes) that a text has, and how often.
+
+    The places of a text's new words are searched in the sorted array
+    together, and remembered for the texts to come.
+    """
+    known: dict[bytes, list[int]] = {}
+
+    def look_up(words: list[bytes]) -> None:
+        hashes = [[_hash(term) for term in terms_of(word)] for word in words]
+        wanted = np.array([h for held in hashes for h in held], dtype=np.uint64)
+        places = np.minimum(np.searchsorted(terms, wanted), max(0, len(terms) - 1))
+        there = terms[places] == wanted if len(terms) else np.zeros(len(wanted), dtype=bool)
+        found, at = np.where(there, places, -1).tolist(), 0
+        for word, held in zip(words, hashes):
+            known[word] = [place for place in found[at : at + len(held)] if place >= 0]
+            at += len(held)
 
     def count(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        found = [t for held in map(known.__getitem__, _lower_words(text)) for t in held]
+        words = _lower_words(text)
+        different = set(words)
+        if len(known) + len(different) > CACHED_WORDS:
+            known.clear()
+        look_up([word for word in different if word not in known])
+        found = [place for held in map(known.__getitem__, words) for place in held]
         return np.unique(np.array(found, dtype=np.int64), return_counts=True)
 
     return count
