@@ -40,11 +40,13 @@ PUNCTUATION = b".,;:!?\"'()[]{}<>*_-#%"
 BEGINNINGS = (4, 5, 6)
 
 
-def terms_of(word: bytes) -> set[bytes]:
+def terms_of(word: bytes) -> list[bytes]:
     """A word without outer punctuation, and its beginnings (marked by a star)."""
     core = word.strip(PUNCTUATION)
+    if core.isascii():
+        return [core, *[core[:n] + b"*" for n in BEGINNINGS if len(core) > n]] if core else []
     text = core.decode(errors="ignore")
-    return {core, *(text[:n].encode() + b"*" for n in BEGINNINGS if len(text) > n)} - {b""}
+    return [core, *[text[:n].encode() + b"*" for n in BEGINNINGS if len(text) > n]]
 
 
 def _lower_words(text: str | None) -> list[bytes]:
@@ -58,7 +60,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
             terms = set()
             for word in set(_lower_words(text)):
-                terms |= terms_of(word)
+                terms.update(terms_of(word))
             found[toxic].update(terms)
     terms = list(found[0].keys() | found[1].keys())
     for at in range(0, len(terms), 50_000):
@@ -68,8 +70,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _weighted_terms(sample: DataFrame, toxic: int, clean: int) -> dict[bytes, float]:
-    """All words of the sample, and beginnings that tell; each with its weight.
+def _weighted_terms(sample: DataFrame, toxic: int, clean: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all words of the sample, and of beginnings that tell; each with its weight.
 
     Terms more frequent in toxic examples than chance explains, given how
     many terms were tried, weigh more by the strength of that evidence.
@@ -93,9 +95,13 @@ def _weighted_terms(sample: DataFrame, toxic: int, clean: int) -> dict[bytes, fl
         .orderBy(F.desc("evidence"), "term")
         .limit(TERMS)
     )
-    words = counts.where(F.substring("term", -1, 1) != F.lit(b"*")).select("term").toArrow()["term"].to_pylist()
-    telling = {bytes(row["term"]): 1 + row["evidence"] / math.log(tried) for row in strongest.collect()}
-    return dict.fromkeys(words, 1.0) | telling
+    words = counts.where(F.substring("term", -1, 1) != F.lit(b"*")).select("term").toArrow()["term"]
+    telling = {_hash(bytes(row["term"])): 1 + row["evidence"] / math.log(tried) for row in strongest.collect()}
+    every = (_hash(word.as_py()) for word in words)
+    hashes = np.unique(np.append(np.fromiter(every, dtype=np.uint64, count=len(words)), np.array(list(telling), dtype=np.uint64)))
+    weights = np.ones(len(hashes))
+    weights[np.searchsorted(hashes, np.array(list(telling), dtype=np.uint64))] = list(telling.values())
+    return hashes, weights
 
 
 def _hash(term: bytes) -> int:
@@ -108,7 +114,7 @@ def _term_counter(terms: np.ndarray):
     The places of a text's new words are searched in the sorted array
     together, and remembered for the texts to come.
     """
-    known: dict[bytes, list[int]] = {}
+    known: dict[bytes, tuple[int, ...]] = {}
 
     def look_up(words: list[bytes]) -> None:
         hashes = [[_hash(term) for term in terms_of(word)] for word in words]
@@ -117,7 +123,8 @@ def _term_counter(terms: np.ndarray):
         there = terms[places] == wanted if len(terms) else np.zeros(len(wanted), dtype=bool)
         found, at = np.where(there, places, -1).tolist(), 0
         for word, held in zip(words, hashes):
-            known[word] = [place for place in found[at : at + len(held)] if place >= 0]
+            # Unlike lists, tuples of numbers are not visited by the garbage collector again and again.
+            known[word] = tuple([place for place in found[at : at + len(held)] if place >= 0])
             at += len(held)
 
     def count(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -234,9 +241,7 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Exam
     texts = stored(documents.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"]), "toxicity-examples")
     by_label = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
     toxic, clean = by_label.get(1, 0), by_label.get(0, 0)
-    weights = _weighted_terms(texts, toxic, clean) if toxic else {}
-    hashes, first = np.unique(np.array([_hash(term) for term in weights], dtype=np.uint64), return_index=True)
-    extra = np.array(list(weights.values()), dtype=float)[first]
+    hashes, extra = _weighted_terms(texts, toxic, clean) if toxic else (np.empty(0, dtype=np.uint64), np.empty(0))
     shared = documents.sparkSession.sparkContext.broadcast(hashes)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
