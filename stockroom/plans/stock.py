@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.dates import in_year, month_start
+from stockroom.functions.dates import as_date, in_year, month_start
 from stockroom.functions.numeric import int_mean
 from stockroom.operators.pivot import pivot_filled
 from stockroom.plans.common import zero_if_null
@@ -297,3 +297,39 @@ def year_group_units_pivot(
     all_years = spark.createDataFrame([(y,) for y in years], "year int")
     pivot = pivot_filled(all_years, per_group_year, "year", "stock_group", groups, "units")
     return pivot.withColumnRenamed("year", "years").orderBy("years")
+
+
+def reorder_proposals(spark: SparkSession, root: str, day="2016-12-31", days: int = 90) -> DataFrame:
+    """Outers of each stock item to buy now.
+
+    Demand of the last ``days`` up to ``day``, stretched over the lead time, less
+    what is in stock or on order, in whole outers; NULL where units are needed
+    but an outer holds none.
+    """
+    s = Store.load(spark, root)
+    last = F.lit(as_date(day))
+    recent = (F.col("order_date") > F.date_sub(last, days)) & (F.col("order_date") <= last)
+    sold = (
+        s.order_lines.select("order_id", "stock_item_id", "quantity")
+        .join(s.orders.select("order_id", "order_date"), "order_id")
+        .groupBy("stock_item_id")
+        .agg(F.sum("quantity").alias("sold"), F.sum(F.when(recent, F.col("quantity"))).alias("demand"))
+    )
+    missing = F.greatest(F.col("ordered_outers") - F.col("received_outers"), F.lit(0))
+    bought = s.purchase_order_lines.groupBy("stock_item_id").agg(
+        F.sum("received_outers").alias("received"), F.sum(F.when(~F.col("is_order_line_finalized"), missing)).alias("coming")
+    )
+    per_outer = F.col("quantity_per_outer")
+    units = s.stock_items.join(sold, "stock_item_id", "left").join(bought, "stock_item_id", "left").select(
+        "stock_item_id", "supplier_id", "quantity_per_outer", "lead_time_days",
+        (zero_if_null("received") * per_outer - zero_if_null("sold")).alias("stock_units"),
+        (zero_if_null("coming") * per_outer).alias("on_order_units"),
+        zero_if_null("demand").alias("demand_units"),
+    )
+    # Both sides times ``days``, so that all numbers stay whole.
+    needed = F.col("demand_units") * F.col("lead_time_days") - (F.col("stock_units") + F.col("on_order_units")) * days
+    outer = per_outer.cast("long") * days
+    proposed = F.when(needed <= 0, 0).when(per_outer > 0, F.call_function("div", needed + outer - 1, outer))
+    return units.select(
+        "stock_item_id", "supplier_id", "stock_units", "on_order_units", "demand_units", proposed.cast("long").alias("proposed_outers")
+    )
