@@ -22,15 +22,6 @@ from pyspark.errors import AnalysisException
 log = logging.getLogger(__name__)
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Positional cast of ``df`` to ``schema`` (names and types from the schema)."""
-    if len(df.columns) != len(schema.fields):
-        raise ValueError(f"expected {len(schema.fields)} columns, got {len(df.columns)}")
-    return df.select(
-        *[F.col(f"`{src}`").cast(field.dataType).alias(field.name) for src, field in zip(df.columns, schema.fields)]
-    )
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table has been written at ``path``."""
     try:
