@@ -28,24 +28,31 @@ KNOWN_SINCE = {
 }
 
 
+# Tables whose stored columns were compared with the declared ones, by application and path.
+_compared: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table with its declared columns.
 
     Raises ``ValueError`` when a declared column is missing or stored with
-    another type; it would otherwise read as NULL.
+    another type; it would otherwise read as NULL.  The stored columns are
+    looked at when an application first reads the table.
     """
-    table = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
     if name not in TABLES:
-        return table
-    stored = {field.name: field.dataType.simpleString() for field in table.schema}
-    wrong = [
-        f"{field.name} is {stored.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
-        for field in TABLES[name]
-        if stored.get(field.name) != field.dataType.simpleString()
-    ]
-    if wrong:
-        raise ValueError(f"table {name}: {'; '.join(wrong)}")
-    return table.select(*TABLES[name].names)
+        return spark.read.parquet(path)
+    if (spark.sparkContext.applicationId, path) not in _compared:
+        stored = {field.name: field.dataType.simpleString() for field in spark.read.parquet(path).schema}
+        wrong = [
+            f"{field.name} is {stored.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
+            for field in TABLES[name]
+            if stored.get(field.name) != field.dataType.simpleString()
+        ]
+        if wrong:
+            raise ValueError(f"table {name}: {'; '.join(wrong)}")
+        _compared.add((spark.sparkContext.applicationId, path))
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 class Catalog:
