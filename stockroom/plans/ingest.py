@@ -1,38 +1,33 @@
 """Ingestion of raw extracts into curated tables by idempotent upsert.
 
-A merge unions the current curated rows with the arriving rows and keeps
-the newest version per key, so arrival order and batching do not matter,
-re-applying a batch changes nothing, and an older version arriving late
-never replaces a newer one.
+A merge keeps the newest version per key, so arrival order and batching do
+not matter, re-applying a batch changes nothing, and an older version
+arriving late never replaces a newer one.  It rewrites only the blocks of
+keys that the batch meets.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stockroom.operators.versions import latest_version
 from stockroom.session import new_work_dir
+from stockroom.sinks.blocks import NewestRows
 from stockroom.sinks.tables import overwrite_table
-from stockroom.sinks.versioned import VersionedTable
 from stockroom.sources import schemas
 from stockroom.sources.catalog import Catalog
 
 MAX_DESCRIPTION = 100
 LINE_CHECKS = ("unknown_order", "unknown_item", "missing_price", "long_description")
-
-
-def upsert(table: VersionedTable, batch: DataFrame, key: str, version_col: str) -> DataFrame:
-    """Merge ``batch`` into ``table``, newest ``version_col`` per ``key`` winning."""
-    merged = latest_version(table.read().unionByName(batch.select(*table.schema.names)), key, version_col)
-    table.commit(merged)
-    return table.read()
+CHECKED_LINES = T.StructType([*schemas.ORDER_LINES.fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
 
 
 def ingest_sales_orders_into(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Upsert the raw order headers into the curated orders table at ``target``."""
-    table = VersionedTable(spark, target, schemas.SALES_ORDERS)
-    return upsert(table, Catalog(spark, root).sales_orders, "order_id", "last_edited_when")
+    table = NewestRows(spark, target, schemas.SALES_ORDERS, "order_id", "last_edited_when")
+    table.merge(Catalog(spark, root).sales_orders)
+    return table.read()
 
 
 def ingest_sales_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -58,11 +53,7 @@ def line_problems(lines: DataFrame, orders: DataFrame, items: DataFrame) -> Data
 
 
 def ingest_order_lines_into(spark: SparkSession, root: str, target: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
-    """Upsert newest line versions into ``target``; failing lines go to ``quarantine``.
-
-    The newest version of every line is remembered, also of failing ones, and
-    both results are taken from those, so the order of arrival does not matter.
-    """
+    """Upsert newest line versions into ``target``; failing lines go to ``quarantine``."""
     raw = Catalog(spark, root)
     return publish_lines(spark, raw.order_lines, raw.sales_orders, raw.stock_items, target, quarantine)
 
@@ -70,15 +61,20 @@ def ingest_order_lines_into(spark: SparkSession, root: str, target: str, quarant
 def publish_lines(
     spark: SparkSession, batch: DataFrame, orders: DataFrame, items: DataFrame, target: str, quarantine: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of line versions and publish the curated and the quarantined lines."""
-    newest = upsert(
-        VersionedTable(spark, f"{target}/newest", schemas.ORDER_LINES), batch, "order_line_id", "last_edited_when"
-    )
-    table = VersionedTable(spark, target, schemas.ORDER_LINES)
-    checked = line_problems(newest, orders, items).checkpoint()
-    table.commit(checked.where(F.size("reasons") == 0).select(*schemas.ORDER_LINES.names))
-    failed = checked.select("order_line_id", "order_id", "stock_item_id", F.explode("reasons").alias("reason"))
-    return table.read(), overwrite_table(failed, quarantine)
+    """Merge a batch of line versions; return the curated and the quarantined lines.
+
+    Lines are stored with the checks they fail.  Those that failed before are
+    checked again with every batch, as their order or item may have arrived
+    since, so the order of arrival does not matter.
+    """
+    table = NewestRows(spark, target, CHECKED_LINES, "order_line_id", "last_edited_when")
+    failing = F.size("reasons") > 0
+    waiting = table.read().where(failing).withColumnRenamed("reasons", "_before")
+    checked = line_problems(batch.unionByName(waiting, allowMissingColumns=True), orders, items)
+    table.merge(checked.where(~F.col("reasons").eqNullSafe(F.col("_before"))).checkpoint())
+    lines = table.read()
+    failed = lines.where(failing).select("order_line_id", "order_id", "stock_item_id", F.explode("reasons").alias("reason"))
+    return lines.where(~failing).drop("reasons"), overwrite_table(failed, quarantine)
 
 
 def ingest_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -98,11 +94,10 @@ def order_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_customer_versions_into(spark: SparkSession, batches: list[DataFrame], target: str) -> DataFrame:
     """Apply customer change batches in turn to the current customer table."""
-    table = VersionedTable(spark, target, schemas.CUSTOMERS)
-    current = table.read()
+    table = NewestRows(spark, target, schemas.CUSTOMERS, "customer_id", "valid_from")
     for batch in batches:
-        current = upsert(table, batch, "customer_id", "valid_from")
-    return current
+        table.merge(batch)
+    return table.read()
 
 
 def merge_customer_versions(spark: SparkSession, root: str, batches: int = 3) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from stockroom.functions.numeric import TOTAL, line_amount
 from stockroom.operators.versions import latest_version
 from stockroom.session import new_work_dir
+from stockroom.sinks.blocks import NewestRows
 from stockroom.sinks.versioned import VersionedTable
 from stockroom.sources import schemas
 from stockroom.sources.catalog import Catalog, table_path
@@ -53,11 +54,10 @@ def _run(query_builder, checkpoint: str) -> None:
 
 def run_current_orders(spark: SparkSession, root: str, target: str, checkpoint: str) -> DataFrame:
     """Upsert arriving order rows into the current orders table at ``target``."""
-    table = VersionedTable(spark, target, schemas.SALES_ORDERS)
+    table = NewestRows(spark, target, schemas.SALES_ORDERS, "order_id", "last_edited_when")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merged = latest_version(table.read().unionByName(batch), "order_id", "last_edited_when")
-        table.commit(merged)
+        table.merge(batch)
 
     _run(stream_table(spark, root, "sales_orders").writeStream.foreachBatch(merge), checkpoint)
     return table.read()
@@ -76,19 +76,21 @@ def run_daily_order_totals(spark: SparkSession, root: str, work: str) -> DataFra
     Each micro-batch upserts the newest line versions, then recomputes the
     totals of only the order dates the batch touched and swaps them in.
     """
-    lines_table = VersionedTable(spark, f"{work}/lines", schemas.ORDER_LINES)
+    lines_table = NewestRows(spark, f"{work}/lines", schemas.ORDER_LINES, "order_line_id", "last_edited_when")
     totals_table = VersionedTable(spark, f"{work}/totals", DAILY_TOTALS)
     orders = latest_version(Catalog(spark, root).sales_orders, "order_id", "last_edited_when").where(
         F.col("order_date").isNotNull()
     ).select("order_id", "order_date")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        # Both tables get one version per batch.  If lines are one ahead, an earlier try
+        if batch.isEmpty():
+            return
+        # Both tables get one version per batch with rows.  If lines are one ahead, an earlier try
         # stopped between the two commits and has already merged this batch.
         done = totals_table.current_version()
         previous = lines_table.read(done)
         if lines_table.current_version() == done:
-            lines_table.commit(latest_version(previous.unionByName(batch), "order_line_id", "last_edited_when"))
+            lines_table.merge(batch)
         current = lines_table.read(done + 1)
         # Dates of both the replaced and the new versions of the batch's lines.
         ids = batch.select("order_line_id").distinct()

@@ -13,6 +13,7 @@ from stockroom.plans import invoicing, order_load, origin, sales, totals
 from stockroom.plans.model import Store
 from stockroom.session import new_work_dir
 from stockroom.sinks.keys import keep_keys
+from stockroom.sinks.blocks import NewestRows
 from stockroom.sinks.partitioned import PartitionedTable
 
 D, T = dt.date, dt.datetime
@@ -143,3 +144,22 @@ def test_dates_whose_invoices_have_no_lines_get_an_empty_document(spark):
     })
     rows = sorted((r["id"], r["del_date"].day, json.loads(r["table_value"])) for r in invoicing.daily_invoice_documents(spark, root).collect())
     assert [(i, day, [d["invoice_id"] for d in doc]) for i, day, doc in rows] == [(1, 1, []), (2, 2, [3]), (3, 4, [])]
+
+
+def test_a_merge_rewrites_only_the_blocks_it_meets(spark):
+    rows = lambda *values: spark.createDataFrame(values, "id long, edited int, value string")
+    table = NewestRows(spark, new_work_dir(spark, "newest"), rows((1, 1, "")).schema, "id", "edited", width=10)
+    assert table.merge(rows((1, 5, "a"), (12, 5, "b"), (12, 4, "old"), (25, 5, "c"), (None, 1, "no id"))) == {0, 1, 2}
+    files = lambda: {file for file in table.read().inputFiles()}
+    before = files()
+    assert table.merge(rows((12, 3, "older"), (13, None, "d"))) == {1}
+    assert len(before & files()) == len(before) - 1
+    assert table.merge(rows((None, 2, "no id yet"), (12, 6, "newer"))) == {0, 1}
+    assert table.merge(rows((1, 1, "")).where("false")) == set()
+    assert table.current_version() == 3
+    found = {(r["id"], r["value"]) for r in table.read().collect()}
+    assert found == {(1, "a"), (12, "newer"), (13, "d"), (25, "c"), (None, "no id yet")}
+    assert {r["value"] for r in table.read(1).collect()} == {"a", "b", "c", "no id"} and table.read(0).count() == 0
+    # A table keeps its blocks when it is opened with another width.
+    again = NewestRows(spark, table.path, table.schema, "id", "edited", width=1_000)
+    assert again.merge(rows((25, 9, "last"))) == {2} and again.read().count() == 5
