@@ -4,9 +4,9 @@ Each text is read in three ways: as plain words, as a template with typed
 placeholders for numbers, units and names inside a sentence, and as a
 template in which names that open a sentence are placeholders too.  Windows
 of each reading are joined by hash with those of the benchmark.  What stood
-in the placeholders goes along: within one occurrence, each value of the
-question must correspond to one value of the document and the other way
-round.
+in the placeholders goes along: each value of the question must correspond
+to one value of the document and the other way round, also when inserted or
+missing words break the copy into pieces.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.tables import read, stored
@@ -51,6 +51,14 @@ UNITS = {
     "share": "percent %",
 }
 UNIT_OF = {word: f"<{kind}>" for kind, words in UNITS.items() for word in words.split()}
+# Number words of English, French, German and Spanish, without those that are articles too.
+NUMBER_WORDS = frozenset(
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion "
+    "deux trois quatre cinq sept huit neuf dix onze douze vingt trente quarante cinquante soixante cent mille "
+    "zwei drei vier fünf sechs sieben acht neun zehn elf zwölf zwanzig dreißig vierzig fünfzig hundert tausend "
+    "dos tres cuatro cinco seis siete ocho nueve diez once doce veinte treinta cuarenta cincuenta cien mil".split()
+)
 # Words that ask or point; capitalised ones are no names, so a statement does not pass for the question it answers.
 ASKING = frozenset(
     "what who whom whose which when where why how if is are was were do does did can could should the a an this that these those "
@@ -87,7 +95,7 @@ class Templates(dict):
         self[raw] = first = len(self.word)
         for piece, ends in pieces:
             low = piece.lower()
-            if NUMBER.fullmatch(piece):
+            if NUMBER.fullmatch(piece) or low in NUMBER_WORDS:
                 slot, kind = "<number>", NUMBER_SLOT
             elif low in UNIT_OF:
                 slot, kind = UNIT_OF[low], UNIT_SLOT
@@ -219,6 +227,22 @@ def _filter(questions: DataFrame) -> bytes:
     return filled.tobytes()
 
 
+def _one_to_one(pairs: Column) -> Column:
+    return (F.size(F.array_distinct(pairs["a"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["b"])) == F.size(pairs))
+
+
+def _changed(pairs: Column) -> Column:
+    return F.exists(pairs, lambda p: p["a"] != p["b"])
+
+
+def _joined(whole: Column, piece: Column) -> Column:
+    """Add a piece of a question to those found before if it brings new windows and its values don't contradict theirs."""
+    pairs = F.array_union(whole["pairs"], piece["pairs"])
+    fits = _one_to_one(pairs) & (F.size(F.array_except(piece["places"], whole["places"])) > 0)
+    both = F.struct(F.array_union(whole["places"], piece["places"]).alias("places"), pairs.alias("pairs"))
+    return F.when(fits, both).otherwise(whole)
+
+
 def leaks(documents: DataFrame, benchmark: DataFrame, covered: int = COVERED) -> DataFrame:
     """Pairs of a document and a benchmark question that it holds.
 
@@ -236,22 +260,23 @@ def leaks(documents: DataFrame, benchmark: DataFrame, covered: int = COVERED) ->
     asked = questions.select(
         F.col("key").alias("item_id"), "reading", F.col("at").alias("place"), "total", "window", F.col("slots").alias("values")
     )
-    # One occurrence of a question lies on one diagonal: document place minus question place.
+    # A question copied without a break lies on one diagonal: document place minus question place.
     hits = here.select(F.col("key").alias("doc_id"), "reading", "at", "window", "slots").join(asked, ["window", "reading"])
     pairs = F.arrays_zip(F.col("values").alias("a"), F.col("slots").alias("b"))
-    occurrences = (
+    pieces = (
         hits.groupBy("doc_id", "item_id", "reading", (F.col("at") - F.col("place")).alias("diagonal"))
         .agg(F.collect_set("place").alias("places"), F.max("total").alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+        .where(_one_to_one(F.col("pairs")))
     )
-    one_to_one = (F.size(F.array_distinct("pairs.a")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.b")) == F.size("pairs"))
-    changed = F.exists("pairs", lambda p: p["a"] != p["b"]).alias("changed")
+    # Longest first, and of equal ones those without other values.
+    rank = (-F.size("places")).alias("rank")
+    piece = F.struct(rank, _changed(F.col("pairs")).alias("changed"), "diagonal", "places", "pairs")
+    first = F.struct(F.col("pieces")[0]["places"].alias("places"), F.col("pieces")[0]["pairs"].alias("pairs"))
     return (
-        occurrences.where(one_to_one)
-        .select("doc_id", "item_id", "reading", "windows", changed, F.explode("places").alias("place"))
-        .groupBy("doc_id", "item_id", "reading", "place")
-        .agg(F.max("windows").alias("windows"), F.min("changed").alias("changed"))
-        .groupBy("doc_id", "item_id", "reading")
-        .agg(F.max("windows").alias("windows"), F.count("*").alias("found"), F.max("changed").alias("changed"))
+        pieces.groupBy("doc_id", "item_id", "reading")
+        .agg(F.max("windows").alias("windows"), F.array_sort(F.collect_list(piece)).alias("pieces"))
+        .withColumn("whole", F.aggregate("pieces", first, _joined))
+        .select("doc_id", "item_id", "reading", "windows", F.size("whole.places").alias("found"), _changed(F.col("whole.pairs")).alias("changed"))
         .where(F.col("found") * 100 >= F.col("windows") * covered)
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct(F.col("found") / F.col("windows"), "windows", "found")).alias("best"), F.max("changed").alias("reworded"))

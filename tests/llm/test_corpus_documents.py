@@ -119,6 +119,27 @@ def test_questions_are_found_with_other_names_and_numbers_if_they_correspond(spa
     assert {r["doc_id"] for r in templates.without_leaks(documents, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_values_must_correspond_over_inserted_words_and_number_words_are_numbers(spark):
+    # Questions and their altered copies are made up for the test.
+    ask = (
+        "On the way to school young Tom found 3 shiny coins under an old bridge near the river and put them into a small box. "
+        "Later in the evening his mother asked how many of the 3 shiny coins young Tom had kept for himself in the small box."
+    )
+    words = "A farmer keeps three brown hens in the yard and every hen lays two eggs a day so how many eggs are there?"
+    benchmark = spark.createDataFrame([(1, ask), (2, words)], "item_id long, text string")
+    broken = ask.replace("Later in", "Later on in")
+    rows = [
+        (1, broken),
+        (2, broken.replace("Tom", "Ben").replace("3", "8")),
+        (3, broken.replace("the 3 shiny coins young Tom", "the 4 shiny coins young Joe")),
+        (4, words.replace("three", "seven").replace("two", "5")),
+        (5, f"{broken.replace('Tom', 'Ben')} {ask}"),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["reworded"] for r in templates.leaks(documents, benchmark).collect()}
+    assert found == {(1, 1): False, (2, 1): True, (4, 2): True, (5, 1): False}
+
+
 def test_every_question_is_found_in_an_exact_copy(spark):
     # Questions and the texts around them are made up for the test.
     asked = {
