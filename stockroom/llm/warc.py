@@ -12,9 +12,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from stockroom.llm.tables import stored
+from stockroom.operators.running import running_totals
 
 # Bytes of the lowest ranges as a power of two, and of how many ranges the next level is made.
 RANGE_BITS = 20
@@ -45,10 +45,10 @@ def warc_records(pages: DataFrame) -> DataFrame:
     record = F.concat(F.encode(head, "UTF-8"), body, F.encode(F.lit("\r\n\r\n"), "UTF-8"))
     archive = F.coalesce(F.floor(F.col("page_id") / PAGES_PER_FILE), F.lit(-1))
     records = pages.select(archive.alias("archive"), "page_id", uri.alias("uri"), record.alias("record"))
-    order = Window.partitionBy("archive").orderBy("page_id", "uri", F.length("record"), F.xxhash64("record"))
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum(F.length("record")).over(before), F.lit(0))
-    return records.select("archive", offset.alias("offset"), "uri", "record")
+    # The row's number tells repeated pages apart, so that any number of them is spread over many tasks.
+    order = {"size": F.length("record").cast("long"), "content": F.xxhash64("record"), "row": F.monotonically_increasing_id()}
+    placed = running_totals(records.withColumns(order), ["archive"], ["page_id", "uri", *order], ["size"])
+    return placed.select("archive", F.col("size_before").alias("offset"), "uri", "record")
 
 
 def fixity_tree(records: DataFrame) -> list[DataFrame]:
