@@ -36,19 +36,20 @@ ROUNDS = 3
 # Tokens of one gradient step and of one scoring step.
 STEP = 20_000
 RATE = 0.3
-# Words whose counts every task holds.
+# Most words whose counts every task holds.
 FREQUENT = 50_000
 CACHED_WORDS = 250_000
+READ = pa.schema([("turn", pa.int32()), ("codes", pa.binary()), ("word", pa.binary()), ("form", pa.int32()), ("n", pa.int64())])
 
 
 class _Forms(dict):
-    """Form and hash of a word in one number, remembered for the most recent words."""
+    """Form and hash of a word in one 32-bit number, remembered for the most recent words."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
         form = FORMS - 1 if word == END else xxhash.xxh3_64_intdigest(word[-3:]) % (FORMS - 1)
-        self[word] = found = (xxhash.xxh3_64_intdigest(word) >> 34) * FORMS + form
+        self[word] = found = (xxhash.xxh3_64_intdigest(word) >> 42) * FORMS + form
         return found
 
 
@@ -58,35 +59,56 @@ def _tokens(text: str | None) -> list[bytes]:
     return words
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with form and count, summed up for a part of the partition."""
+def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's round and word codes, and rows of words with form and count, summed up for a part of the partition."""
     forms, counts = _Forms(), Counter()
 
-    def out() -> pa.RecordBatch:
+    def rows(**columns: list) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([pa.array(columns.get(f.name, [None] * size), type=f.type) for f in READ], schema=READ)
+
+    def counted() -> pa.RecordBatch:
         words = list(counts)
-        found = [forms[word] % FORMS for word in words]
-        return pa.RecordBatch.from_pydict(
-            {"word": pa.array(words, type=pa.binary()), "form": pa.array(found, type=pa.int32()), "n": list(counts.values())}
-        )
+        return rows(word=words, form=[forms[word] % FORMS for word in words], n=list(counts.values()))
 
     for batch in batches:
+        codes = []
         for text in batch["text"]:
-            counts.update(_tokens(text.as_py()))
+            words = _tokens(text.as_py())
+            codes.append(np.fromiter(map(forms.__getitem__, words), np.uint32, len(words)).tobytes())
+            counts.update(words)
             if len(counts) > CACHED_WORDS:
-                yield out()
+                yield counted()
                 counts.clear()
+        yield rows(turn=batch["turn"].to_pylist(), codes=codes)
     if counts:
-        yield out()
+        yield counted()
 
 
-def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each form follows each other one in the partition."""
-    forms, pairs = _Forms(), np.zeros(FORMS * FORMS, dtype=np.int64)
+def _stored_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts that were read before in groups of about STEP tokens: codes of all tokens, and where texts start."""
+    group, size = [], 0
+    joined = lambda: (np.concatenate(group).astype(np.int64), np.cumsum([0, *map(len, group[:-1])]))
     for batch in batches:
-        for text in batch["text"]:
-            words = _tokens(text.as_py())
-            form = np.fromiter(map(forms.__getitem__, words), np.int64, len(words)) % FORMS
-            np.add.at(pairs, form[:-1] * FORMS + form[1:], 1)
+        for codes in batch["codes"]:
+            group.append(np.frombuffer(codes.as_py(), np.uint32))
+            size += len(group[-1])
+            if size >= STEP:
+                yield joined()
+                group, size = [], 0
+    if group:
+        yield joined()
+
+
+def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each form follows each other one in the texts of the partition."""
+    pairs = np.zeros(FORMS * FORMS, dtype=np.int64)
+    for codes, starts in _stored_steps(batches):
+        form = codes % FORMS
+        inside = np.ones(len(form), dtype=bool)
+        inside[starts] = False
+        after = np.flatnonzero(inside)
+        np.add.at(pairs, form[after - 1] * FORMS + form[after], 1)
     seen = np.flatnonzero(pairs)
     yield pa.RecordBatch.from_pydict({"pair": seen, "n": pairs[seen]})
 
@@ -159,7 +181,7 @@ def _trainer(weights, classes: np.ndarray, bias: np.ndarray):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = weights.value
         own, squares = start.copy(), np.full(start.shape[:2], 1e-3, dtype=np.float32)
-        for _, codes, starts in _steps((batch["text"] for batch in batches), _Forms()):
+        for codes, starts in _stored_steps(batches):
             features = _features(codes, starts)
             error = np.exp(_sums(own, bias, features))
             error /= -error.sum(1, keepdims=True)
@@ -186,8 +208,9 @@ class LanguageModel:
 
     def __init__(self, texts: DataFrame):
         spark = texts.sparkSession
-        texts = texts.select("text")
-        words = texts.mapInArrow(_count_words, "word binary, form int, n long")
+        turn = F.pmod(F.xxhash64("text"), F.lit(ROUNDS)).cast("int").alias("turn")
+        read = stored(texts.select("text", turn).mapInArrow(_read_texts, "turn int, codes binary, word binary, form int, n long"), "read-texts")
+        words, texts = read.where("word IS NOT NULL"), read.where("codes IS NOT NULL").select("turn", "codes")
         self.counts = stored(words.groupBy("word", "form").agg(F.sum("n").alias("n")), "word-counts")
         by_form = self.counts.groupBy("form").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
         form_tokens, form_words = np.zeros((2, FORMS))
@@ -205,16 +228,20 @@ class LanguageModel:
         self.class_size = class_tokens + in_class(form_words) + 1
         self.bias = np.log((class_tokens + 1) / (class_tokens + 1).sum()).astype(np.float32)
         self.weights = np.zeros((3, BUCKETS, CLASSES), dtype=np.float32)
-        turn = F.pmod(F.xxhash64("text"), F.lit(ROUNDS))
         for number in range(ROUNDS):
             train = _trainer(spark.sparkContext.broadcast(self.weights), self.classes, self.bias)
             kinds = ", ".join(["row long", *(f"w{k} double" for k in range(CLASSES))])
-            changes = texts.where(turn == number).mapInArrow(train, kinds).groupBy("row")
+            changes = texts.where(F.col("turn") == number).mapInArrow(train, kinds).groupBy("row")
             mean = changes.agg(*(F.avg(f"w{k}").alias(f"w{k}") for k in range(CLASSES))).toPandas().to_numpy()
             self.weights.reshape(-1, CLASSES)[mean[:, 0].astype(np.int64)] += mean[:, 1:].astype(np.float32)
 
     def _scorer(self, spark: SparkSession):
-        often = self.counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").collect()
+        # Words by eighths of a doubling of their count: few numbers tell where the most frequent ones begin.
+        size = F.floor(F.log2("n") * 8)
+        by_size = self.counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()
+        within = np.cumsum([row["count"] for row in by_size]) <= FREQUENT
+        least = min((row["size"] for row, fits in zip(by_size, within) if fits), default=None)
+        often = self.counts.where(size >= F.lit(least)).select("word", "n").collect()
         model = spark.sparkContext.broadcast(
             ({bytes(row["word"]): row["n"] for row in often}, self.weights, self.bias, self.classes, np.log10(self.class_size))
         )
