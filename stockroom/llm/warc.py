@@ -48,7 +48,7 @@ def warc_records(pages: DataFrame) -> DataFrame:
     # The row's number tells repeated pages apart, so that any number of them is spread over many tasks.
     order = {"size": F.length("record").cast("long"), "content": F.xxhash64("record"), "row": F.monotonically_increasing_id()}
     placed = running_totals(records.withColumns(order), ["archive"], ["page_id", "uri", *order], ["size"])
-    return placed.select("archive", F.col("size_before").alias("offset"), "uri", "record")
+    return stored(placed.select("archive", F.col("size_before").alias("offset"), "uri", "record"), "archive-records")
 
 
 def fixity_tree(records: DataFrame) -> list[DataFrame]:
