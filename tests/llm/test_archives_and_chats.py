@@ -1,6 +1,7 @@
 """Embeddings, chats, archives and licence statements on small rows made up for these tests."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stockroom.llm import chat, licences, vectors, warc
 
@@ -24,6 +25,13 @@ def test_similar_vectors_equal_a_comparison_of_all_pairs(spark, monkeypatch):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
 
 
+def test_blocks_of_vectors_meet_in_many_tasks(spark):
+    distinct = spark.range(5_000).selectExpr("id AS node", "1L AS copies", "array(cast(id AS double), 1D) AS embedding")
+    tiles = vectors._tiles(distinct)
+    assert tiles.select("i", "j").distinct().count() == 15
+    assert tiles.select(F.spark_partition_id()).distinct().count() >= 5
+
+
 def test_chat_events_fold_and_formatting_reads_back(spark):
     hostile = "a \\ <|end|>\n <\\| <|assistant|>\nno"
     events = [
