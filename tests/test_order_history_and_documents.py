@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from store import make_store
 from stockroom.functions.dates import OPEN_END
-from stockroom.plans import carrier_events, order_load, purchasing, receivables, reports
+from stockroom.plans import carrier_events, exchange, order_load, purchasing, receivables, reports
+from stockroom.plans.model import Store
 from stockroom.session import new_work_dir
 
 D, T = dt.date, dt.datetime
@@ -109,3 +110,12 @@ def test_both_report_views_agree(spark, sf001):
     both = rows.groupBy("stock_group", "year").agg(F.count("*").alias("views"), F.countDistinct("units").alias("values"))
     assert both.where("views = 2").count() > 0
     assert both.where("values != 1").count() == 0
+
+
+def test_invoice_files_hold_a_bounded_number_of_invoices(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(exchange, "FILE_INVOICES", 500)
+    exchange.write_invoice_xml(spark, sf001, f"{tmp_path}/invoices")
+    files = spark.read.text(f"{tmp_path}/invoices", wholetext=True)
+    found = [r[0] for r in files.select(F.size(F.split("value", "<invoice>")) - 1).collect()]
+    assert max(found) == 500
+    assert sum(found) == Store.load(spark, sf001).invoices.count()
