@@ -8,10 +8,13 @@ one of double length and must share half of it with others; most texts end
 there.  The rest, whose comparison would cost the most, are lengthened to
 the whole set and verified.
 
-Identical sets are compared once.  Remaining sets are grouped by the
-rarest shared shingles any partner must hold, and each group is verified in
-tiles of bounded size, so a group of any size is spread over many tasks and
-a tile returns links that connect its documents, not all pairs.
+Identical sets are compared once.  Remaining sets meet where they hold one
+of the rarest shared shingles any partner must hold.  There a sketch of each
+set, the parities of its shingles in 1,024 bins, tells which pairs differ in
+too many shingles: bins that differ are never more than shingles that do.
+The other pairs form clusters, and each cluster is verified in tiles of
+bounded size, so a cluster of any size is spread over many tasks and a tile
+returns links that connect its documents, not all pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +34,11 @@ from stockroom.llm.words import WordHashes, lower_words, windows
 
 # Documents of one side of a tile.
 TILE = 1_024
+# Sketches: bins, sketches of one side of a tile, rows of one task, and pairs compared at once.
+BINS = 1_024
+SKETCH_TILE = 4_096
+SKETCH_ROWS = 20_000
+PAIRS = 200_000
 
 
 def _sets(size: int):
@@ -56,10 +64,15 @@ def shingles(size: int) -> callable:
     return found
 
 
+def _sketch(row: np.ndarray) -> bytes:
+    """For each bin, whether an odd number of the set's shingles falls into it."""
+    return np.packbits(np.bincount(row & (BINS - 1), minlength=BINS) & 1).tobytes()
+
+
 def _prefixes(size: int, percent: int) -> callable:
-    """Column function: number of shingles, digest of the set, first shingles, and how many of them must be shared."""
+    """Column function: number of shingles, digest and sketch of the set, first shingles, and how many of them must be shared."""
 
-    @F.arrow_udf("struct<n:bigint,digest:binary,needed:int,prefix:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,digest:binary,sketch:binary,needed:int,prefix:array<bigint>>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sets = _sets(size)
         for batch in batches:
@@ -69,10 +82,11 @@ def _prefixes(size: int, percent: int) -> callable:
                 [
                     pa.array([len(row) for row in rows], type=pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(row.tobytes()) for row in rows], type=pa.binary()),
+                    pa.array([_sketch(row) for row in rows], type=pa.binary()),
                     pa.array([max(1, s) for s in spare], type=pa.int32()),
                     _list_array([row[: s + max(1, s)] for row, s in zip(rows, spare)]),
                 ],
-                names=["n", "digest", "needed", "prefix"],
+                names=["n", "digest", "sketch", "needed", "prefix"],
             )
 
     return found
@@ -112,7 +126,38 @@ def _links_of_tile(percent: int):
     return verify
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
+def _possible_links(percent: int):
+    """Links that connect the sets of each tile that may be similar by their sizes and sketches."""
+
+    def link(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("cluster", "ascending"), ("i", "ascending"), ("j", "ascending")])
+        nodes, sizes = rows["node"].to_numpy(), rows["n"].to_numpy()
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(nodes), -1)
+        tile = np.stack([rows[name].to_numpy() for name in ("cluster", "i", "j")])
+        ends = np.append(np.flatnonzero((tile[:, 1:] != tile[:, :-1]).any(axis=0)) + 1, len(nodes))
+        places = np.arange(len(nodes))
+        # Each set meets those after it in its tile.
+        later = ends[np.searchsorted(ends, places, side="right")] - places - 1
+        before = np.append(0, np.cumsum(later))
+        a = b = nodes[:0]
+        start = 0
+        while start < len(nodes):
+            stop = max(start + 1, int(np.searchsorted(before, before[start] + PAIRS, side="right")) - 1)
+            x = np.repeat(places[start:stop], later[start:stop])
+            y = x + 1 + np.arange(len(x)) - (before[x] - before[start])
+            allowed = (100 - percent) * (sizes[x] + sizes[y])
+            close = np.abs(sizes[x] - sizes[y]) * (100 + percent) <= allowed
+            x, y, allowed = x[close], y[close], allowed[close]
+            differing = np.bitwise_count(sketches[x] ^ sketches[y]).sum(axis=1, dtype=np.int64)
+            close = differing * (100 + percent) <= allowed
+            a, b = stars(np.concatenate([a, nodes[x[close]]]), np.concatenate([b, nodes[y[close]]]))
+            start = stop
+        return pa.table({"a": pa.array(a, type=pa.int64()), "b": pa.array(b, type=pa.int64())})
+
+    return link
+
+
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Clusters of sets that may be similar: columns node and cluster."""
     tokens = sets.select("node", "needed", F.explode("prefix").alias("token"))
     repeated = tokens.groupBy("token").agg(F.count("*").alias("held")).where("held > 1")
@@ -127,14 +172,21 @@ def _candidates(sets: DataFrame) -> DataFrame:
         .select("node", "token"),
         "telling-shingles",
     )
-    leaders = telling.groupBy("token").agg(F.min("node").alias("b"))
-    links = components(telling.join(leaders, "token").select(F.col("node").alias("a"), "b"))
+    # Shingles with the same holders make one group.
+    same = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("node"))).alias("cluster")
+    holders = telling.groupBy("token").agg(F.count("*").alias("held"), same).where("held > 1")
+    groups = stored(telling.join(holders, "token").select("node", "cluster").distinct(), "shingle-holders")
+    tiles = _tiles(groups, SKETCH_TILE).join(sets.select("node", "n", "sketch"), "node")
+    tasks = groups.count() // SKETCH_ROWS + 1
+    task = F.pmod(F.xxhash64("cluster", "i", "j"), F.lit(tasks)).alias("task")
+    tiles = tiles.select("node", "n", "sketch", "cluster", F.inline("tiles")).select("*", task).repartition(tasks, "task")
+    links = components(tiles.groupBy("task").applyInArrow(_possible_links(percent), "a bigint, b bigint"))
     return links.select("node", F.col("component").alias("cluster"))
 
 
-def _tiles(clusters: DataFrame) -> DataFrame:
+def _tiles(clusters: DataFrame, side: int) -> DataFrame:
     """Deal each cluster into blocks; a set goes to the tiles where its block meets the others."""
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TILE).alias("blocks"))
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / side).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     tile = lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))
@@ -158,12 +210,12 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     sets = stored(
         rows.where("n > 0 AND doc_id IS NOT NULL")
         .groupBy("digest")
-        .agg(chosen, F.min_by("needed", "doc_id").alias("needed"), F.min_by("prefix", "doc_id").alias("prefix"))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "chosen.*", "needed", "prefix"),
+        .agg(chosen, *[F.min_by(name, "doc_id").alias(name) for name in ("n", "sketch", "needed", "prefix")])
+        .select(F.monotonically_increasing_id().alias("node"), "digest", "chosen.*", "n", "sketch", "needed", "prefix"),
         "shingle-sets",
     )
-    clusters = stored(_candidates(sets), "clusters")
-    wanted = _tiles(clusters).join(sets.select("node", "doc_id", "text_key"), "node")
+    clusters = stored(_candidates(sets, percent), "clusters")
+    wanted = _tiles(clusters, TILE).join(sets.select("node", "doc_id", "text_key"), "node")
     whole = texts.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["node"])
     tiles = whole.select("node", "cluster", "tiles", shingles(size)("text").alias("tokens")).select(
         "node", "cluster", "tokens", F.inline("tiles")

@@ -102,6 +102,15 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(documents, size, percen
     assert found == similar_groups(rows, size, percent)
 
 
+def test_texts_that_share_phrases_but_are_not_similar_form_no_clusters(spark):
+    # Each text shares half of its phrases with the one before and half with the one after; made up for the test.
+    parts = [prose(seed, 60) for seed in range(100, 141)]
+    rows = [(i, f"{parts[i]} {parts[i + 1]}") for i in range(40)] + [(40, f"{parts[0]} {parts[1]} more")]
+    sets = spark.createDataFrame(rows, "node long, text string").select("node", jaccard._prefixes(3, 90)("text").alias("s"))
+    found = jaccard._candidates(sets.select("node", "s.*"), 90).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 0), (40, 0)]
+
+
 def test_questions_are_found_with_other_names_and_numbers_if_they_correspond(spark):
     ask = "Yesterday Tom bought 3 apples for 5 dollars and then Tom gave 3 apples to Ann before going home late."
     benchmark = spark.createDataFrame([(1, ask), (2, None), (3, "too short")], "item_id long, text string")
