@@ -10,13 +10,13 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.functions.dates import month_start
 from stockroom.functions.numeric import TOTAL, gross_amount, net_amount, priced_total, tax_amount
-from stockroom.operators.versions import latest_version
+from stockroom.operators.versions import latest_version, without_moved
 from stockroom.plans.model import Store
 from stockroom.plans.warehouse import MAX_DESCRIPTION, dimension, write_dimensions
 from stockroom.session import new_work_dir
@@ -63,15 +63,19 @@ def _orders_with_keys(s: Store, dims: dict[str, DataFrame]) -> DataFrame:
     return latest_version(orders, "order_id", "city_valid_from")
 
 
-def _line_rows(s: Store, dims: dict[str, DataFrame], lineage: int) -> DataFrame:
-    """Every line of an existing order with its keys and amounts, and when the line was last edited."""
-    q, p, r = "quantity", "unit_price", "tax_rate"
-    lines = s.order_lines.select(
-        "order_line_id", "order_id", "stock_item_id", "description", "package_type", q, p, r,
+def _line_columns(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        "order_line_id", "order_id", "stock_item_id", "description", "package_type", "quantity", "unit_price", "tax_rate",
         F.col("last_edited_when").alias("line_edited_when"),
     )
+
+
+def _line_rows(s: Store, dims: dict[str, DataFrame], lineage: int, lines: DataFrame, how: str = "inner") -> DataFrame:
+    """``lines`` with the keys of their orders and items, their amounts, and any further columns they have."""
+    q, p, r = "quantity", "unit_price", "tax_rate"
+    columns = _line_columns(s.raw.order_lines).columns
     return (
-        lines.join(_orders_with_keys(s, dims), "order_id")
+        lines.join(_orders_with_keys(s, dims), "order_id", how)
         .join(dims["stock_item"].select("stock_item_id", "stock_item_key"), "stock_item_id", "left")
         .select(
             "order_line_id", "city_key", "customer_key", "stock_item_key",
@@ -85,15 +89,19 @@ def _line_rows(s: Store, dims: dict[str, DataFrame], lineage: int) -> DataFrame:
             F.lit(lineage).cast("int").alias("lineage_key"),
             "city_id", "city_valid_from", "customer_id", "customer_valid_from",
             "stock_item_id", "salesperson_id", "picker_id", "last_modified_when", "line_edited_when",
+            *[c for c in lines.columns if c not in columns],
         )
     )
 
 
-def _stage(rows: DataFrame, location: str) -> DataFrame:
-    """Replace the staging table by the rows whose descriptions fit; log how many don't."""
-    too_long = F.coalesce(F.char_length("description") > MAX_DESCRIPTION, F.lit(False))
+def _too_long() -> Column:
+    return F.coalesce(F.char_length("description") > MAX_DESCRIPTION, F.lit(False))
+
+
+def _stage(rows: DataFrame, location: str, wanted: Column) -> DataFrame:
+    """Replace the staging table by the ``wanted`` rows; log how many descriptions don't fit."""
     seen = Observation("order lines")
-    kept = rows.observe(seen, F.count_if(too_long).alias("left_out")).where(~too_long)
+    kept = rows.observe(seen, F.count_if(_too_long()).alias("left_out")).where(wanted)
     staged = overwrite_table(kept, location)
     if seen.get["left_out"]:
         log.warning("order lines: %d left out for descriptions over %d characters", seen.get["left_out"], MAX_DESCRIPTION)
@@ -107,8 +115,8 @@ def load_order_lines(spark: SparkSession, root: str, warehouse: str, lineage: in
     characters are left out and their number is logged.
     """
     s = Store.load(spark, root)
-    rows = _line_rows(s, write_dimensions(s, warehouse), lineage).drop("line_edited_when")
-    staged = _stage(rows, f"{warehouse}/order_line_staging")
+    rows = _line_rows(s, write_dimensions(s, warehouse), lineage, _line_columns(s.order_lines)).drop("line_edited_when")
+    staged = _stage(rows, f"{warehouse}/order_line_staging", ~_too_long())
     facts = VersionedTable(spark, f"{warehouse}/order_line_facts", staged.schema)
     facts.commit(facts.read().join(staged, "order_line_id", "left_anti").unionByName(staged))
     return facts.read()
@@ -120,6 +128,31 @@ def order_facts(spark: SparkSession, warehouse: str, lines: T.StructType) -> Par
     return PartitionedTable(spark, f"{warehouse}/order_facts", schema, "order_month")
 
 
+LOOKED_UP = ["customer_key", "city_key", "stock_item_key", "salesperson_key", "picker_key"]
+EDITS = ["last_modified_when", "line_edited_when"]
+
+
+def _lines_and_facts(s: Store, facts: DataFrame) -> DataFrame:
+    """The newest version of every line with ``published``, what its fact was made from.
+
+    Facts without a line come too, with NULL in the columns of the line.  All
+    rows are spread by order, as the join with the orders needs them.
+    """
+    lines = _line_columns(without_moved(s.raw.order_lines, "order_line_id", "order_id", "last_edited_when"))
+    published = facts.select(
+        "order_line_id", "order_id", F.struct(F.struct(*EDITS).alias("edits"), F.struct(*LOOKED_UP).alias("keys"), "lineage_key").alias("published")
+    )
+    same_line = Window.partitionBy("order_id", "order_line_id").orderBy(F.col("line_edited_when").desc_nulls_last())
+    whole = same_line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        lines.unionByName(published, allowMissingColumns=True)
+        .repartition("order_id")
+        .withColumns({"published": F.first("published", ignorenulls=True).over(whole), "rank": F.row_number().over(same_line)})
+        .where("rank = 1")
+        .drop("rank")
+    )
+
+
 def load_order_changes(s: Store, warehouse: str, lineage: int) -> PartitionedTable:
     """Publish what changed since the last load into ``warehouse`` under ``lineage``.
 
@@ -127,29 +160,25 @@ def load_order_changes(s: Store, warehouse: str, lineage: int) -> PartitionedTab
     to the fact table when it or its order is new or was edited, and takes the
     place of its earlier fact.  A fact whose line was not edited keeps its
     lineage, also when the customer or city version of its order date became
-    known later.  Loading the same rows again changes nothing.
+    known later.  Loading the same rows again changes nothing.  Only changes
+    are staged.
     """
     dims = write_dimensions(s, warehouse)
-    staged = _stage(_line_rows(s, dims, lineage), f"{warehouse}/order_line_staging")
-    facts = order_facts(s.spark, warehouse, staged.schema)
-    looked_up = ["customer_key", "city_key", "stock_item_key", "salesperson_key", "picker_key"]
-    edits = ["last_modified_when", "line_edited_when"]
-
-    def state(names: list[str]) -> Column:
-        return F.struct(*names)
-
-    before = facts.read().select(
-        "order_line_id", state(edits).alias("old_edits"), state(looked_up).alias("old_keys"), F.col("lineage_key").alias("old_lineage")
-    )
-    same_edits = state(edits).eqNullSafe(F.col("old_edits"))
-    compared = staged.join(before, "order_line_id", "left")
-    changed = compared.where(~(same_edits & state(looked_up).eqNullSafe(F.col("old_keys")))).select(
-        *[c for c in staged.columns if c != "lineage_key"],
-        F.when(same_edits, F.col("old_lineage")).otherwise(F.col("lineage_key")).alias("lineage_key"),
+    facts = order_facts(s.spark, warehouse, _line_rows(s, dims, lineage, _line_columns(s.raw.order_lines)).schema)
+    rows = _line_rows(s, dims, lineage, _lines_and_facts(s, facts.read()), "left")
+    same_edits = F.struct(*EDITS).eqNullSafe(F.col("published.edits"))
+    same = same_edits & F.struct(*LOOKED_UP).eqNullSafe(F.col("published.keys"))
+    # A line counts when it and its order are there and its description fits.
+    gone = F.col("line_edited_when").isNull() | F.col("last_modified_when").isNull() | _too_long()
+    rows = rows.select(
+        *[c for c in rows.columns if c not in ("lineage_key", "published")],
+        F.when(same_edits, F.col("published.lineage_key")).otherwise(F.col("lineage_key")).alias("lineage_key"),
         month_start("order_date_key").alias("order_month"),
+        gone.alias("gone"),
+        F.when(gone, F.col("published").isNotNull()).otherwise(~same).alias("changed"),
     )
-    gone = before.join(staged, "order_line_id", "left_anti").select("order_line_id")
-    facts.upsert(overwrite_table(changed, f"{warehouse}/order_line_changes"), "order_line_id", gone.checkpoint())
+    changes = _stage(rows, f"{warehouse}/order_line_staging", F.col("changed"))
+    facts.upsert(changes.where("NOT gone"), "order_line_id", changes.where("gone"))
     return facts
 
 

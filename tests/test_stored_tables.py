@@ -78,6 +78,27 @@ def test_facts_keep_their_members_when_the_store_grows(spark):
     assert load(10) == second
 
 
+def test_a_load_stages_only_lines_that_changed(spark):
+    early, late = T(2014, 3, 1), T(2015, 3, 1)
+    root = make_store(spark, {
+        "cities": [city(5, "Old", T(2013, 1, 1))],
+        "customers": [customer(7, 5, T(2013, 1, 1))],
+        "sales_orders": [order(1, 7, D(2014, 2, 1), early), order(2, 7, D(2014, 5, 2), early)],
+        # Line 2 moves from order 1 to order 2; line 3 comes twice.
+        "order_lines": [line(1, 1, 5, early), line(2, 1, 1, early), line(2, 2, 1, late), line(3, 2, 1, early), line(3, 2, 1, early)],
+    })
+    warehouse = new_work_dir(spark, "warehouse")
+
+    def load(lineage, until=None):
+        facts = order_load.load_order_changes(Store.load(spark, root, until), warehouse, lineage)
+        staged = spark.read.parquet(f"{warehouse}/order_line_staging").where("NOT gone")
+        return {tuple(r) for r in facts.read().select("order_line_id", "order_id", "lineage_key").collect()}, {r["order_line_id"] for r in staged.collect()}
+
+    assert load(8, T(2015, 1, 1)) == ({(1, 1, 8), (2, 1, 8), (3, 2, 8)}, {1, 2, 3})
+    assert load(9) == ({(1, 1, 8), (2, 2, 9), (3, 2, 8)}, {2})
+    assert load(10) == ({(1, 1, 8), (2, 2, 9), (3, 2, 8)}, set())
+
+
 def files(path):
     return {str(f): f.stat().st_mtime_ns for f in Path(path.removeprefix("file:")).rglob("*.parquet")}
 
