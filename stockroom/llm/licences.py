@@ -1,18 +1,20 @@
 """Licence statements in documents, by a classifier trained on their wording.
 
-Paragraphs are turned into sparse counts of words and word pairs and sorted
-by logistic regression into licence families or none.  The probability from
-which a family is believed is set on background paragraphs that training
-has not seen.  A prediction is confirmed by how many word triples of a
-reference text of the family the paragraph has.  Training and scoring are
-Spark ML and SQL expressions throughout.
+Paragraphs are described by the words and word pairs that they share with
+licence texts and by how many other words they have, and sorted by logistic
+regression into licence families or none.  All paragraphs take part in
+training; those described alike are one weighted example.  The probability
+from which a family is believed is set on all of them too, each judged by a
+model that has not seen it.  A prediction is confirmed by how many word
+triples of a reference text of the family the paragraph has.  Training and
+scoring are Spark ML and SQL expressions throughout.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,13 +61,13 @@ REFERENCES = {
 }
 FAMILIES = ["none", *REFERENCES]
 
-# Background paragraphs for training and, as many again, for setting the threshold.
-BACKGROUND = 4_000
+# Weight of a reference text: at least this many paragraphs, and this share of the background.
+REFERENCE_WEIGHT = 20.0
+REFERENCE_SHARE = 0.005
 # Share of background paragraphs that may pass the threshold.
 FALSE_ALARMS = 0.001
 # Share of the reference's word triples that confirms a prediction.
 CONFIRMED = 0.5
-FEATURES = 1 << 14
 
 
 def _words(text: Column) -> Column:
@@ -86,9 +88,16 @@ def _triples(words: Column) -> Column:
     return _joined(_pairs(words), F.slice(words, 3, F.size(words) + 1))
 
 
-def _featured(paragraphs: DataFrame) -> DataFrame:
-    words = paragraphs.withColumn("words", _words(F.col("paragraph")))
-    return words.withColumn("pairs", _pairs(F.col("words")))
+def _featured(paragraphs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Adds ``words``, ``terms`` (the words and pairs in ``vocabulary``) and ``others`` (the magnitude of the number of other words)."""
+
+    def known(terms: Column) -> Column:
+        return F.filter(terms, lambda term: term.isin(vocabulary))
+
+    words = paragraphs.withColumn("words", _words(F.col("paragraph"))).withColumn("known_words", known(F.col("words")))
+    terms = F.array_sort(F.array_distinct(F.concat("known_words", known(_pairs(F.col("words"))))))
+    others = F.floor(F.log2(1 + F.size("words") - F.size("known_words"))).cast("double")
+    return words.withColumns({"terms": terms, "others": others}).drop("known_words")
 
 
 def _references(spark: SparkSession) -> DataFrame:
@@ -103,38 +112,76 @@ def paragraphs_of(documents: DataFrame) -> DataFrame:
     return lines.where(F.trim("paragraph") != "")
 
 
-def train(background: DataFrame) -> tuple:
+def _vocabulary(spark: SparkSession) -> list[str]:
+    """Words and word pairs of the reference texts."""
+    words = _words(F.col("paragraph"))
+    terms = _references(spark).select(F.explode(F.concat(words, _pairs(words))).alias("term"))
+    return terms.agg(F.array_sort(F.collect_set("term"))).first()[0]
+
+
+def background_profiles(background: DataFrame) -> DataFrame:
+    """How often each description occurs among paragraphs without licence: terms, others and weight.
+
+    Every row of ``background`` (column ``paragraph``) counts, except those
+    with a word triple of a reference text.
+    """
+    spark = background.sparkSession
+    runs = _references(spark).select(F.explode(_triples(_words(F.col("paragraph")))).alias("run")).distinct()
+    known = [row["run"] for row in runs.collect()]
+    # A known triple holds known pairs, so paragraphs without any need no triples.
+    pairs = F.size(F.filter("terms", lambda term: term.contains(" ")))
+    licence = F.when(pairs > 0, F.exists(_triples(F.col("words")), lambda run: run.isin(known))).otherwise(False)
+    described = _featured(background, _vocabulary(spark)).select("terms", "others", licence.alias("licence"))
+    return described.groupBy("terms", "others").agg(F.count_if(~F.col("licence")).cast("double").alias("weight")).where("weight > 0")
+
+
+def _fit(references: DataFrame, background: DataFrame, vocabulary: list[str]) -> PipelineModel:
+    paragraphs = background.agg(F.coalesce(F.sum("weight"), F.lit(0.0))).first()[0]
+    weight = F.lit(max(REFERENCE_WEIGHT, REFERENCE_SHARE * paragraphs))
+    negative = background.select(F.lit(0.0).alias("label"), "weight", "terms", "others")
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts").setBinary(True)
+    stages = [
+        counts,
+        VectorAssembler(inputCols=["counts", "others"], outputCol="features"),
+        LogisticRegression(family="multinomial", weightCol="weight", regParam=0.001, maxIter=25),
+    ]
+    return Pipeline(stages=stages).fit(references.select("label", weight.alias("weight"), "terms", "others").unionByName(negative))
+
+
+def train(background: DataFrame) -> tuple[PipelineModel, float]:
     """Fit the classifier; returns it with the probability from which a family is believed.
 
-    ``background`` has a column ``paragraph``; a bounded number of them, in
-    the order of a hash, stand for text without licence.  Those with a word
-    triple of a reference text are left out.
+    All rows of ``background`` (column ``paragraph``) stand for text without
+    licence, except those with a word triple of a reference text.  For the
+    threshold each half of them is judged by a model of the other half.
     """
     spark = background.sparkSession
-    references = stored(_references(spark), "licence-references")
-    known = references.select(F.explode(_triples(_words(F.col("paragraph")))).alias("run")).agg(F.collect_set("run").alias("known"))
-    sample = background.select("paragraph").orderBy(F.xxhash64("paragraph"), "paragraph").limit(2 * BACKGROUND)
-    sample = sample.crossJoin(F.broadcast(known)).where(~F.arrays_overlap(_triples(_words(F.col("paragraph"))), "known"))
-    sample = stored(sample.select("paragraph", (F.xxhash64("paragraph", F.lit(1)) % 2 == 0).alias("for_training")), "licence-background")
+    vocabulary = _vocabulary(spark)
+    half_of = F.pmod(F.xxhash64("terms", "others"), F.lit(2))
+    profiles = stored(background_profiles(background).withColumn("half", half_of), "licence-background")
     # References count whole and as their halves, since notices are often cut.
     words = F.split("paragraph", " ")
     half = F.ceil(F.size(words) / 2).cast("int")
     cuts = F.array("paragraph", F.array_join(F.slice(words, F.lit(1), F.greatest(half, F.lit(4))), " "), F.array_join(F.slice(words, F.greatest(F.size(words) - half, F.lit(1)), half + 1), " "))
     label = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
-    positive = references.select(label.cast("double").alias("label"), F.lit(20.0).alias("weight"), F.explode(cuts).alias("paragraph"))
-    negative = sample.where("for_training").select(F.lit(0.0).alias("label"), F.lit(1.0).alias("weight"), "paragraph")
-    model = Pipeline(
-        stages=[
-            HashingTF(inputCol="words", outputCol="word_counts", numFeatures=FEATURES, binary=True),
-            HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=FEATURES, binary=True),
-            VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
-            LogisticRegression(family="multinomial", weightCol="weight", regParam=0.001, maxIter=25),
-        ]
-    ).fit(_featured(positive.unionByName(negative)))
-    unseen = model.transform(_featured(sample.where("NOT for_training")))
+    positive = _references(spark).select(label.cast("double").alias("label"), F.explode(cuts).alias("paragraph"))
+    positive = stored(_featured(positive, vocabulary).select("label", "terms", "others"), "licence-references")
     licensed = 1 - vector_to_array("probability")[0]
-    highest = unseen.agg(F.percentile(licensed, F.lit(1 - FALSE_ALARMS))).first()[0]
-    return model, max(0.5, highest or 0.0)
+    judged = [
+        _fit(positive, profiles.where(F.col("half") != part), vocabulary).transform(profiles.where(F.col("half") == part)).select(licensed.alias("licensed"), "weight")
+        for part in (0, 1)
+    ]
+    # Paragraphs by probability in steps of 1/10,000, from the highest down to one half.
+    step = F.floor(F.col("licensed") * 10_000)
+    steps = judged[0].unionByName(judged[1]).groupBy(F.greatest(step, F.lit(4_999)).alias("step")).agg(F.sum("weight").alias("weight"))
+    counted = steps.orderBy(F.desc("step")).collect()
+    allowed, believed = FALSE_ALARMS * sum(row["weight"] for row in counted), 0.5
+    for row in counted:
+        allowed -= row["weight"]
+        if allowed < 0:
+            believed = max(0.5, row["step"] / 10_000)
+            break
+    return _fit(positive, profiles, vocabulary), believed
 
 
 def licence_statements(documents: DataFrame) -> DataFrame:
@@ -147,7 +194,7 @@ def licence_statements(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     model, believed = train(paragraphs_of(documents))
-    scored = model.transform(_featured(paragraphs_of(documents))).withColumn("chances", vector_to_array("probability"))
+    scored = model.transform(_featured(paragraphs_of(documents), _vocabulary(spark))).withColumn("chances", vector_to_array("probability"))
     found = scored.where(1 - F.col("chances")[0] >= believed).withColumn("best", F.col("prediction").cast("int"))
     families = F.array(*map(F.lit, FAMILIES))
     runs = _references(spark).select(F.col("family").alias("like"), _triples(_words(F.col("paragraph"))).alias("runs"))

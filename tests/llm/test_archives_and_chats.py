@@ -80,3 +80,10 @@ def test_licence_statements_are_told_from_prose(spark):
     ]
     found = licences.licence_statements(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["place"], r["family"]) for r in found} == {(1_000, 1, "MIT"), (1_001, 0, "Apache")}
+
+
+def test_every_paragraph_counts_as_background(spark):
+    lines = spark.range(20_000).selectExpr("concat('The river rose by ', id, ' feet.') AS paragraph")
+    licence = spark.createDataFrame([("Released under the MIT License.",)], "paragraph string")
+    profiles = licences.background_profiles(lines.unionByName(licence))
+    assert profiles.agg(F.sum("weight")).first()[0] == 20_000
